@@ -14,12 +14,12 @@ from flockstat.functions.text import (
     LETTERS, WIDE, count_words, mentions, sanitize_for_bin, tokens,
     word_runs)
 from flockstat.functions.times import parse_post_time, utc_wall_clock
-from flockstat.functions.xml import xml_attributes
+from flockstat.functions.xml import with_xml_attributes, xml_attributes
 
 __all__ = [
     "comma_fields", "first_field", "location_raw", "parse_int32",
     "tweet_favs_raw", "tweet_text", "unescape_html", "unescape_backslashes",
     "normalize_location", "LETTERS", "WIDE", "count_words", "mentions",
     "sanitize_for_bin", "tokens", "word_runs", "parse_post_time",
-    "utc_wall_clock", "xml_attributes",
+    "utc_wall_clock", "with_xml_attributes", "xml_attributes",
 ]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # One piece per escape or literal run, left to right: a surrogate pair written
@@ -38,6 +38,10 @@ def _decode_piece(p: Column) -> Column:
     )
 
 
+def _decode_pieces(pieces: Column) -> Column:
+    return F.array_join(F.transform(pieces, _decode_piece), "")
+
+
 def unescape_backslashes(col: Column) -> Column:
     """Decode backslash escapes once.
 
@@ -46,14 +50,14 @@ def unescape_backslashes(col: Column) -> Column:
     ``\\t``, ``\\r``, ``\\f`` and ``\\b`` are control characters; any other
     backslash is dropped and the next character kept.  A ``\\u`` without four
     hex digits after it makes the result null.  Strings without a backslash
-    skip the work.
+    skip the work.  Inside a larger pipeline prefer :func:`with_location`,
+    which computes the pieces once.
     """
     pieces = F.regexp_extract_all(col, F.lit(_PIECES), 0)
-    decoded = F.array_join(F.transform(pieces, _decode_piece), "")
     bad = F.exists(pieces, lambda p: p == F.lit("\\u"))
     return (F.when(F.instr(col, "\\") == 0, col)
             .when(bad, F.lit(None).cast("string"))
-            .otherwise(decoded))
+            .otherwise(_decode_pieces(pieces)))
 
 
 def has_bad_escape(col: Column) -> Column:
@@ -62,6 +66,12 @@ def has_bad_escape(col: Column) -> Column:
     return (F.instr(col, "\\") > 0) & F.exists(pieces, lambda p: p == F.lit("\\u"))
 
 
+def _slug(decoded: Column) -> Column:
+    s = F.translate(decoded, '"', "")
+    s = F.trim(F.regexp_replace(s, "[^A-Za-z]", " "))
+    return F.translate(s, " ", "_")
+
+
 def normalize_location(raw: Column) -> Column:
     """The location slug of a raw profile location.
 
@@ -70,6 +80,21 @@ def normalize_location(raw: Column) -> Column:
     kept: ``St. Louis, MO`` gives ``St__Louis_MO``).  The empty string is a
     valid location; a bad escape gives null.
     """
-    s = F.translate(unescape_backslashes(raw), '"', "")
-    s = F.trim(F.regexp_replace(s, "[^A-Za-z]", " "))
-    return F.translate(s, " ", "_")
+    return _slug(unescape_backslashes(raw))
+
+
+def with_location(df: DataFrame, raw: str = "location_raw", out: str = "location") -> DataFrame:
+    """Add ``out``, the slug of ``raw`` (see :func:`normalize_location`).
+
+    The escape pieces are computed once per row, in their own projection,
+    and only for values that contain a backslash.
+    """
+    col = F.col(raw)
+    staged = df.withColumn(
+        "_pieces", F.when(F.instr(col, "\\") > 0,
+                          F.regexp_extract_all(col, F.lit(_PIECES), 0)))
+    pieces = F.col("_pieces")
+    decoded = (F.when(pieces.isNull(), col)
+               .when(F.exists(pieces, lambda p: p == F.lit("\\u")), F.lit(None).cast("string"))
+               .otherwise(_decode_pieces(pieces)))
+    return staged.withColumn(out, _slug(decoded)).drop("_pieces")

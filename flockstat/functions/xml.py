@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # name="value": the name has no whitespace, '=', '<' or '"'; the value is kept
 # exactly as written (still entity-escaped).
 _PAIR = r'([^\s=<"]+)="([^"]*)"'
+# A pair with an empty value that no other pair follows.
+_EMPTY_LAST_PAIR = r'(?s)[^\s=<"]+=""(?!.*[^\s=<"]+="[^"]*")'
 
 
 def xml_attributes(line: Column) -> Column:
@@ -15,25 +17,26 @@ def xml_attributes(line: Column) -> Column:
 
     Values stay escaped.  An empty value of the line's *last* pair counts as
     absent (``Text="" />`` at the end gives no ``Text``), and a repeated name
-    keeps its last value.  Lines without pairs give an empty map.
+    keeps its last value.  Lines without pairs give an empty map.  The
+    expression reads ``line`` once, so it stays cheap wherever the optimizer
+    moves it.
     """
-    names = F.regexp_extract_all(line, F.lit(_PAIR), 1)
-    values = F.regexp_extract_all(line, F.lit(_PAIR), 2)
-    k = F.size(names)
-    keep = F.when((k > 0) & (F.element_at(values, -1) == ""), k - 1).otherwise(k)
-    names = F.slice(names, 1, keep)
-    values = F.slice(values, 1, keep)
-    entries = F.transform(
-        names, lambda n, i: F.struct(n.alias("key"),
-                                     F.element_at(values, i + 1).alias("value")))
-    last_only = F.filter(
-        entries,
-        lambda e, i: ~F.array_contains(F.slice(names, i + 2, F.greatest(keep, F.lit(1))),
-                                       e["key"]))
-    return (F.when(k == 0, F.create_map().cast("map<string,string>"))
-            .otherwise(F.map_from_entries(last_only)))
+    pairs = F.regexp_extract_all(F.regexp_replace(line, _EMPTY_LAST_PAIR, ""), F.lit(_PAIR), 0)
+    empty = F.create_map().cast("map<string,string>")
+
+    def add(acc: Column, p: Column) -> Column:
+        key = F.substring_index(p, '="', 1)
+        value = F.regexp_extract(p, r'^[^=]*="(.*)"$', 1)
+        return F.map_concat(F.map_filter(acc, lambda k, _: k != key), F.create_map(key, value))
+
+    return F.aggregate(pairs, empty, add)
+
+
+def with_xml_attributes(df: DataFrame, line: str = "line", out: str = "attrs") -> DataFrame:
+    """Add ``out`` = :func:`xml_attributes` of ``line``."""
+    return df.withColumn(out, xml_attributes(F.col(line)))
 
 
 def xml_pair_count(line: Column) -> Column:
     """Number of ``name="value"`` pairs written in the line."""
-    return F.size(F.regexp_extract_all(line, F.lit(_PAIR), 1))
+    return F.size(F.regexp_extract_all(line, F.lit(_PAIR), 0))

@@ -17,13 +17,18 @@ TYPE_LABELS = {"1": "Question", "2": "Response"}
 
 def post_type_counts(lines: DataFrame) -> DataFrame:
     """Rows that open a question (``PostHistoryTypeId`` exactly ``1``) and that
-    answer (exactly ``2``); other codes, ``01`` included, are dropped."""
+    answer (exactly ``2``); other codes, ``01`` included, are dropped.
+
+    One global aggregate with a count per label: every task sends one partial
+    row, and no row is filtered before the aggregate.
+    """
     p = post_fields(lines)
-    label = F.lit(None).cast("string")
-    for code, name in TYPE_LABELS.items():
-        label = F.when(F.col("post_history_type_id") == code, F.lit(name)).otherwise(label)
-    return (p.select(label.alias("label")).where(F.col("label").isNotNull())
-            .groupBy("label").agg(F.count(F.lit(1)).alias("n")))
+    counts = p.agg(*[F.count_if(F.col("post_history_type_id") == code).alias(name)
+                     for code, name in TYPE_LABELS.items()])
+    stacked = counts.select(F.explode(F.array(*[
+        F.struct(F.lit(name).alias("label"), F.col(name).alias("n"))
+        for name in TYPE_LABELS.values()])).alias("e"))
+    return stacked.select("e.label", "e.n").where(F.col("n") > 0)
 
 
 def post_type_distribution(lines: DataFrame, history_types: DataFrame) -> DataFrame:
@@ -43,16 +48,6 @@ def post_type_distribution(lines: DataFrame, history_types: DataFrame) -> DataFr
     return joined.groupBy("type_id", "name").agg(F.sum("n").cast("bigint").alias("n"))
 
 
-def _valid_posts(lines: DataFrame, observation: Observation | None = None) -> DataFrame:
-    p = post_fields(lines)
-    if observation is not None:
-        p = p.observe(observation, F.count_if(F.col("creation_date_raw").isNotNull()
-                                              & F.col("created_at").isNull())
-                      .alias("SKIPPED_BAD_DATE"))
-    return p.where(F.col("user_id").isNotNull() & F.col("text").isNotNull()
-                   & F.col("created_at").isNotNull())
-
-
 def user_post_summary(lines: DataFrame, observation: Observation | None = None) -> DataFrame:
     """Per ``UserId``: posts, first and last post time, truncated mean clean
     length.
@@ -61,16 +56,28 @@ def user_post_summary(lines: DataFrame, observation: Observation | None = None)
     ``CreationDate``.  Min, max, count and sum are combined partially in every
     task before the shuffle on the user, so a user with a large share of the
     rows sends one partial row per task; the result is the same however the
-    rows are partitioned.
+    rows are partitioned.  The validity test is folded into the aggregates so
+    the attribute map is computed once per line.  ``observation`` receives
+    ``SKIPPED_BAD_DATE``, the lines skipped for an invalid ``CreationDate``.
     """
-    p = _valid_posts(lines, observation)
+    p = post_fields(lines)
+    valid = (F.col("user_id").isNotNull() & F.col("text").isNotNull()
+             & F.col("created_at").isNotNull())
+    p = p.select("user_id", valid.alias("_ok"),
+                 F.when(valid, F.col("created_at")).alias("_t"),
+                 F.when(valid, clean_text_length(F.col("text"))).alias("_len"),
+                 (F.col("creation_date_raw").isNotNull() & F.col("created_at").isNull())
+                 .alias("_bad_date"))
+    if observation is not None:
+        p = p.observe(observation, F.count_if("_bad_date").alias("SKIPPED_BAD_DATE"))
     agg = p.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("n_posts"),
-        F.min("created_at").alias("first_post"),
-        F.max("created_at").alias("last_post"),
-        F.sum(clean_text_length(F.col("text"))).alias("_len"))
-    return agg.select("user_id", "n_posts", "first_post", "last_post",
-                      integer_division("_len", "n_posts").alias("avg_length"))
+        F.count_if("_ok").alias("n_posts"),
+        F.min("_t").alias("first_post"),
+        F.max("_t").alias("last_post"),
+        F.sum("_len").alias("_len"))
+    return (agg.where(F.col("n_posts") > 0)
+            .select("user_id", "n_posts", "first_post", "last_post",
+                    integer_division("_len", "n_posts").alias("avg_length")))
 
 
 def user_post_summary_dedup(lines: DataFrame) -> DataFrame:

@@ -5,19 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flockstat.functions.escapes import normalize_location
+from flockstat.functions.escapes import with_location
 from flockstat.functions.fields import comma_fields, first_field, location_raw
 
 
-def user_fields(lines: DataFrame, *keep: str, with_location: bool = True) -> DataFrame:
+def user_fields(lines: DataFrame, *keep: str, locate: bool = True) -> DataFrame:
     """Add ``handle``, ``location_raw`` and (optionally) ``location``."""
     f = comma_fields(F.col("line"))
     cols = [*keep, first_field(f).alias("handle"),
             location_raw(f).alias("location_raw"),
             F.size(f).alias("n_fields")]
     out = lines.select(*cols)
-    if with_location:
-        out = out.withColumn("location", normalize_location(F.col("location_raw")))
+    if locate:
+        out = with_location(out, "location_raw", "location")
     return out
 
 
