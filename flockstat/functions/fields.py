@@ -9,7 +9,7 @@ fields (tweets) or counted from the right (profile locations).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INT32_PATTERN = r"^[+-]?[0-9]+$"
@@ -20,6 +20,18 @@ def comma_fields(line: Column) -> Column:
     return F.split(line, ",", -1)
 
 
+def with_comma_fields(df: DataFrame, *keep: str, line: str = "line",
+                      out: str = "_f") -> DataFrame:
+    """Select ``keep`` plus ``out``, the comma fields of ``line``, split once.
+
+    The split is bound by exploding a one-element array: later columns read
+    the bound array, and the optimizer cannot push a filter on them below the
+    split and re-split the line for every field the filter tests.  The
+    ``Generate`` stays inside whole-stage code generation.
+    """
+    return df.select(*keep, F.explode(F.array(comma_fields(F.col(line)))).alias(out))
+
+
 def first_field(fields: Column) -> Column:
     """``f0``: the handle of a tweet or profile line, exactly as written."""
     return F.element_at(fields, 1)

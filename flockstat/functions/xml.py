@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 # name="value": the name has no whitespace, '=', '<' or '"'; the value is kept
 # exactly as written (still entity-escaped).
 _PAIR = r'([^\s=<"]+)="([^"]*)"'
-# A pair with an empty value that no other pair follows.
-_EMPTY_LAST_PAIR = r'(?s)[^\s=<"]+=""(?!.*[^\s=<"]+="[^"]*")'
 
 
 def xml_attributes(line: Column) -> Column:
@@ -17,19 +15,23 @@ def xml_attributes(line: Column) -> Column:
 
     Values stay escaped.  An empty value of the line's *last* pair counts as
     absent (``Text="" />`` at the end gives no ``Text``), and a repeated name
-    keeps its last value.  Lines without pairs give an empty map.  The
-    expression reads ``line`` once, so it stays cheap wherever the optimizer
-    moves it.
+    keeps its last value.  Lines without pairs give an empty map.
+
+    The pairs are walked from the end: the first one is dropped when its value
+    is empty, and a name already taken is skipped.  The expression reads
+    ``line`` once, so it stays cheap wherever the optimizer moves it.
     """
-    pairs = F.regexp_extract_all(F.regexp_replace(line, _EMPTY_LAST_PAIR, ""), F.lit(_PAIR), 0)
+    pairs = F.reverse(F.regexp_extract_all(line, F.lit(_PAIR), 0))
+    kept = F.filter(pairs, lambda p, i: ~((i == 0) & p.endswith('=""')))
     empty = F.create_map().cast("map<string,string>")
 
     def add(acc: Column, p: Column) -> Column:
         key = F.substring_index(p, '="', 1)
         value = F.regexp_extract(p, r'^[^=]*="(.*)"$', 1)
-        return F.map_concat(F.map_filter(acc, lambda k, _: k != key), F.create_map(key, value))
+        return F.when(F.map_contains_key(acc, key), acc).otherwise(
+            F.map_concat(acc, F.create_map(key, value)))
 
-    return F.aggregate(pairs, empty, add)
+    return F.aggregate(kept, empty, add)
 
 
 def with_xml_attributes(df: DataFrame, line: str = "line", out: str = "attrs") -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flockstat.functions.fields import (
-    comma_fields, first_field, parse_int32, tweet_favs_raw, tweet_text)
+    first_field, parse_int32, tweet_favs_raw, tweet_text, with_comma_fields)
 
 
 def tweet_fields(lines: DataFrame, *keep: str) -> DataFrame:
@@ -15,8 +15,8 @@ def tweet_fields(lines: DataFrame, *keep: str) -> DataFrame:
     Only the columns named in ``keep`` are carried through besides the parsed
     ones, so later projections prune the rest at the scan.
     """
-    f = comma_fields(F.col("line"))
-    return lines.select(
+    f = F.col("_f")
+    return with_comma_fields(lines, *keep).select(
         *keep,
         first_field(f).alias("handle"),
         tweet_text(f).alias("text"),

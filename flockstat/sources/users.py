@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flockstat.functions.escapes import with_location
-from flockstat.functions.fields import comma_fields, first_field, location_raw
+from flockstat.functions.fields import first_field, location_raw, with_comma_fields
 
 
 def user_fields(lines: DataFrame, *keep: str, locate: bool = True) -> DataFrame:
     """Add ``handle``, ``location_raw`` and (optionally) ``location``."""
-    f = comma_fields(F.col("line"))
+    f = F.col("_f")
     cols = [*keep, first_field(f).alias("handle"),
             location_raw(f).alias("location_raw"),
             F.size(f).alias("n_fields")]
-    out = lines.select(*cols)
+    out = with_comma_fields(lines, *keep).select(*cols)
     if locate:
         out = with_location(out, "location_raw", "location")
     return out
