@@ -60,7 +60,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     Every node has teleport ``(1 - damping) / N``; a node spreads its rank
     equally over its out-edges, and the rank of nodes without out-edges is
     spread evenly over all nodes.  Power iteration until the L1 change is
-    below ``tol``.  Returns (node, rank); the ranks sum to 1.
+    below ``tol``.  Every round reads the previous ranks twice (to spread
+    them and to compare with them), so each round is checkpointed: without
+    it the plan would double in size per round.  Returns (node, rank); the
+    ranks sum to 1.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -76,8 +79,6 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     if n == 0:
         return base.select("node", F.lit(0.0).alias("rank"))
     ranks = base.select("node", "dangling", F.lit(1.0 / n).alias("rank"))
-    dangling_mass = 0.0
-    # Dangling mass of the current ranks.
     dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_rounds):
         contrib = (weighted.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
@@ -86,8 +87,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         new = (ranks.join(contrib.withColumnRenamed("dst", "node"), "node", "left")
                .select("node", "dangling",
                        (F.lit(teleport) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"),
-                       F.col("rank").alias("_old"))
-               .checkpoint())
+                       F.col("rank").alias("_old")))
+        new = new.checkpoint()
         stats = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
                         F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0))
                         .alias("dm")).first()
