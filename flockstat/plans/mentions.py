@@ -33,6 +33,47 @@ def mention_counts(tweet_lines: DataFrame, user_lines: DataFrame) -> DataFrame:
                     F.coalesce("_p", F.lit(False)).alias("has_profile")))
 
 
+def hashtag_counts(tweet_lines: DataFrame) -> DataFrame:
+    """Uses of every ``#tag`` (lower-cased run of ``A-Za-z0-9_`` after ``#``)
+    in tweet texts: uses, lines using it and distinct authors.
+
+    Each line's tags are reduced to (tag, occurrences) inside the row, then
+    aggregated per (tag, author) and per tag; both steps combine partially
+    before their shuffle, so a tag used by a third of all lines sends one row
+    per task and author.
+    """
+    t = tweet_fields(tweet_lines).select(
+        "handle", F.regexp_extract_all(F.lower(F.col("text")), F.lit(r"#([a-z0-9_]+)"), 1)
+        .alias("tags"))
+    per_line = t.select("handle", F.explode(F.transform(
+        F.array_distinct("tags"),
+        lambda g: F.struct(g.alias("tag"),
+                           F.size(F.filter("tags", lambda x: x == g)).alias("occ")))).alias("e"))
+    per_author = per_line.groupBy(F.col("e.tag").alias("tag"), "handle").agg(
+        F.sum("e.occ").alias("uses"), F.count(F.lit(1)).alias("lines"))
+    return per_author.groupBy("tag").agg(
+        F.sum("uses").cast("bigint").alias("n_uses"),
+        F.sum("lines").cast("bigint").alias("n_lines"),
+        F.count(F.lit(1)).alias("n_authors"))
+
+
+def mention_reciprocity(tweet_lines: DataFrame) -> DataFrame:
+    """Pairs of handles that mention each other, with the mentions each way.
+
+    Mentions are counted per directed (author, mentioned) pair first; the
+    counts are then equi-joined with themselves on the reversed pair.  One
+    row per pair, ``handle_a`` before ``handle_b`` in code-point order.
+    """
+    t = tweet_fields(tweet_lines).where(F.col("handle") != "")
+    e = (t.select(F.col("handle").alias("src"), F.explode(mentions(F.col("text"))).alias("dst"))
+         .where(F.col("src") != F.col("dst"))
+         .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n")))
+    back = e.select(F.col("src").alias("dst"), F.col("dst").alias("src"), F.col("n").alias("m"))
+    pairs = e.join(back, ["src", "dst"]).where(F.col("src") < F.col("dst"))
+    return pairs.select(F.col("src").alias("handle_a"), F.col("dst").alias("handle_b"),
+                        F.col("n").alias("a_mentions_b"), F.col("m").alias("b_mentions_a"))
+
+
 def mention_edges(tweet_lines: DataFrame) -> DataFrame:
     """Distinct directed edges author -> mentioned handle (no self loops,
     authors with an empty handle skipped)."""
@@ -61,6 +102,16 @@ def run_mention_counts(spark: SparkSession, root: str) -> DataFrame:
     return mention_counts(tweets, users)
 
 
+def run_hashtag_counts(spark: SparkSession, root: str) -> DataFrame:
+    (tweets,) = tables(spark, root, TWEETS)
+    return hashtag_counts(tweets)
+
+
+def run_mention_reciprocity(spark: SparkSession, root: str) -> DataFrame:
+    (tweets,) = tables(spark, root, TWEETS)
+    return mention_reciprocity(tweets)
+
+
 def run_mention_graph_components(spark: SparkSession, root: str) -> DataFrame:
     (tweets,) = tables(spark, root, TWEETS)
     return mention_graph_components(tweets)

@@ -139,21 +139,22 @@ def user_location_inference(tweet_lines: DataFrame, user_lines: DataFrame,
     handles = t.select("handle").distinct().join(per_handle, "handle", "left").select(
         "handle", F.coalesce("words", F.array().cast("array<string>")).alias("words"))
     loc = profile_locations(user_lines).select(
-        "handle", region_of(F.col("location")).alias("known"))
+        "handle", region_of(F.col("location")).alias("known_region"))
     rows = handles.join(loc, "handle", "left")
-    rows = rows.withColumn("split", F.when(F.col("known").isNull(), F.lit("unknown"))
+    rows = rows.withColumn("split", F.when(F.col("known_region").isNull(), F.lit("unknown"))
                            .otherwise(split_of("handle")))
     train = rows.where(F.col("split") == "train")
-    indexer = StringIndexer(inputCol="known", outputCol="y", handleInvalid="keep").fit(train)
+    indexer = StringIndexer(inputCol="known_region", outputCol="y", handleInvalid="keep").fit(train)
     pipeline = Pipeline(stages=[
         HashingTF(inputCol="words", outputCol="features", numFeatures=features),
         NaiveBayes(featuresCol="features", labelCol="y", smoothing=1.0, modelType="multinomial"),
     ])
     model = pipeline.fit(indexer.transform(train))
     scored = model.transform(rows)
-    names = IndexToString(inputCol="prediction", outputCol="inferred", labels=indexer.labels)
+    names = IndexToString(inputCol="prediction", outputCol="inferred_region",
+                          labels=indexer.labels)
     return names.transform(scored).select(
-        "handle", "known", "split", "inferred",
+        "handle", "known_region", "split", "inferred_region",
         F.array_max(vector_to_array(F.col("probability"))).alias("probability"))
 
 

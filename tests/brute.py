@@ -530,3 +530,30 @@ def handle_occurrence_pairs(tweets, users):
         if h not in first or r["line_no"] < first[h]:
             first[h] = r["line_no"]
     return [(h, no, r["line_no"]) for h, no in first.items() for r in tweets if h in r["line"]]
+
+
+def hashtag_counts(tweets):
+    uses = Counter()
+    lines = Counter()
+    authors = defaultdict(set)
+    for r in tweets:
+        t = tweet(r["line"])
+        tags = re.findall(r"#([a-z0-9_]+)", t["text"].lower())
+        uses.update(tags)
+        lines.update(set(tags))
+        for g in tags:
+            authors[g].add(t["handle"])
+    return [(g, uses[g], lines[g], len(authors[g])) for g in uses]
+
+
+def mention_reciprocity(tweets):
+    n = Counter()
+    for r in tweets:
+        t = tweet(r["line"])
+        if t["handle"] == "":
+            continue
+        for b in mention_list(t["text"]):
+            if b != t["handle"]:
+                n[(t["handle"], b)] += 1
+    return [(a, b, c, n[(b, a)]) for (a, b), c in n.items()
+            if (b, a) in n and a.encode() < b.encode()]

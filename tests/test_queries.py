@@ -175,3 +175,10 @@ def test_activity_extras(data):
 def test_handle_occurrence_pairs(data):
     assert_same_rows(rows_of(favorites.handle_occurrence_pairs(data["tw"], data["us"])),
                      brute.handle_occurrence_pairs(data["t"], data["u"]))
+
+
+def test_hashtags_and_reciprocity(data):
+    assert_same_rows(rows_of(mentions.hashtag_counts(data["tw"])),
+                     brute.hashtag_counts(data["t"]))
+    assert_same_rows(rows_of(mentions.mention_reciprocity(data["tw"])),
+                     brute.mention_reciprocity(data["t"]))
