@@ -41,3 +41,27 @@ def global_ratios(per_key: DataFrame, rows: str, measure: str) -> DataFrame:
     return totals.select(
         F.expr("_rows div nullif(_keys, 0)").alias("avg_tweets_per_user"),
         F.expr("_measure div nullif(_rows, 0)").alias("avg_words_per_tweet"))
+
+
+def repeated_hashes(df: DataFrame, col: str) -> DataFrame:
+    """64-bit hashes of ``col`` that occur more than once (``_h``).
+
+    Only the 8-byte hashes shuffle, combined partially in every task.
+    """
+    return (df.select(F.xxhash64(col).alias("_h")).groupBy("_h")
+            .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_h"))
+
+
+def distinct_by_value(df: DataFrame, col: str) -> DataFrame:
+    """Rows of ``df`` with distinct ``col``, shuffling only what may repeat.
+
+    A value whose hash occurs once is certainly unique and passes through
+    where it is; only rows whose hash repeats (true copies and the rare
+    collision) are compared exactly.  Adaptive execution broadcasts the set of
+    repeated hashes when it is small, so unique rows never leave their task.
+    """
+    rep = repeated_hashes(df, col)
+    hashed = df.withColumn("_h", F.xxhash64(col))
+    unique = hashed.join(rep, "_h", "left_anti")
+    copies = hashed.join(rep, "_h", "left_semi").dropDuplicates([col])
+    return unique.unionByName(copies).drop("_h")

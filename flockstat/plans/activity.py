@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flockstat.functions.fields import comma_fields, first_field, parse_int32
 from flockstat.functions.text import LETTERS, count_words
-from flockstat.operators.aggregates import concat_sorted
+from flockstat.operators.aggregates import concat_sorted, repeated_hashes
 from flockstat.operators.topk import top_k_rows
 from flockstat.plans.common import TWEETS, USERS, profile_locations, ranked_tweets, tables
 from flockstat.sources.tweets import tweet_fields
@@ -86,8 +86,15 @@ def top_users_by_favs(tweet_lines: DataFrame, k: int = 10) -> DataFrame:
 
 
 def duplicate_tweet_lines(tweet_lines: DataFrame) -> DataFrame:
-    """Line values exported more than once, with their first and last line."""
-    return (tweet_lines.groupBy("line")
+    """Line values exported more than once, with their first and last line.
+
+    Lines are first narrowed to those whose 64-bit hash repeats (only hashes
+    shuffle); just those lines are grouped exactly, so collisions cannot
+    create false copies.
+    """
+    candidates = (tweet_lines.withColumn("_h", F.xxhash64("line"))
+                  .join(repeated_hashes(tweet_lines, "line"), "_h", "left_semi"))
+    return (candidates.groupBy("line")
             .agg(F.count(F.lit(1)).alias("n_copies"),
                  F.min("line_no").alias("first_line_no"),
                  F.max("line_no").alias("last_line_no"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flockstat.functions.html import clean_text_length, unescape_html
 from flockstat.functions.times import report_time, utc_day
-from flockstat.operators.aggregates import integer_division
+from flockstat.operators.aggregates import distinct_by_value, integer_division
 from flockstat.plans.common import HISTORY_TYPES, POSTS, tables
 from flockstat.sources.posts import post_fields
 
@@ -82,8 +82,9 @@ def user_post_summary(lines: DataFrame, observation: Observation | None = None)
 
 def user_post_summary_dedup(lines: DataFrame) -> DataFrame:
     """:func:`user_post_summary` over the distinct line values (re-exported
-    dumps repeat lines)."""
-    return user_post_summary(lines.select("line").distinct())
+    dumps repeat lines).  Only lines whose hash repeats are compared and
+    shuffled in full (:func:`flockstat.operators.aggregates.distinct_by_value`)."""
+    return user_post_summary(distinct_by_value(lines.select("line"), "line"))
 
 
 def user_post_summary_report(summary: DataFrame) -> DataFrame:

@@ -137,6 +137,8 @@ def start_windowed_post_counts(lines: DataFrame, table: str, checkpoint: str,
         p = exclusive_running_max(p, "line_no", "t")
         if before is not None:
             p = p.withColumn("max_before", F.greatest("max_before", F.lit(before)))
+        # Parsed once per batch; the counts and the new maximum both read it.
+        p = p.persist()
         counted = p.where(F.col("max_before").isNull() | (F.col("t") >= F.col("max_before") - late))
         hour = F.timestamp_micros(F.expr(f"unix_micros(t) div {_HOUR_MICROS} * {_HOUR_MICROS}"))
         partial = (counted.groupBy(hour.alias("window_start"), "user_id")
@@ -154,6 +156,7 @@ def start_windowed_post_counts(lines: DataFrame, table: str, checkpoint: str,
                 closing = closing & (F.col("window_end") >= F.lit(before) - late)
             closed = windowed_post_counts_result(spark, table).where(closing)
             write_batch(closed, f"{table}/final", batch_id)
+        p.unpersist()
 
     return (lines.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint))
 
