@@ -172,3 +172,16 @@ def test_column_functions(spark):
     assert one(normalize_location(F.lit("12345"))) == ""
     assert one(normalize_location(F.lit("S\\u00zz"))) is None
     assert one(unescape_backslashes(F.lit("\\ud83d\\ude00|\\ud83d|\\q\\n"))) == "\U0001F600|�|q\n"
+
+
+def test_times_ignore_session_zone(spark, golden):
+    _, _, po = golden
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        report = dict(rows_of(posts.user_post_summary_report(posts.user_post_summary(po))))
+        days = sorted(r[0] for r in rows_of(posts.daily_post_activity(po)))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert "first post : Mon Jul 19 19:12:12 UTC 2010" in report["8"]
+    assert days[0] == dt.date(2010, 7, 19) and dt.date(2010, 7, 21) in days
