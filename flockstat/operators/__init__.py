@@ -2,9 +2,11 @@
 
 from flockstat.operators.aggregates import (
     concat_sorted, first_row_per_key, global_ratios, integer_division)
-from flockstat.operators.joins import contains_join_bounded, substring_join
+from flockstat.operators.joins import (automaton_scan, contains_join_bounded, gram_join,
+                                      substring_join)
 from flockstat.operators.topk import top_k_collapsed, top_k_rows
 
 __all__ = ["concat_sorted", "first_row_per_key", "global_ratios",
-           "integer_division", "contains_join_bounded", "substring_join",
+           "integer_division", "contains_join_bounded", "substring_join", "gram_join",
+           "automaton_scan",
            "top_k_collapsed", "top_k_rows"]

@@ -182,3 +182,15 @@ def test_hashtags_and_reciprocity(data):
                      brute.hashtag_counts(data["t"]))
     assert_same_rows(rows_of(mentions.mention_reciprocity(data["tw"])),
                      brute.mention_reciprocity(data["t"]))
+
+
+def test_substring_join_paths_agree(data):
+    from flockstat.operators.joins import substring_join
+    from pyspark.sql import functions as F
+    users = data["us"].select(F.split("line", ",")[0].alias("handle"))
+    tweets = data["tw"].select("line_no", "line")
+    scan = rows_of(substring_join(users, "handle", tweets, "line_no", "line"))
+    grams = rows_of(substring_join(users, "handle", tweets, "line_no", "line",
+                                   scan_max_needles=0))
+    assert_same_rows(scan, grams)
+    assert len(scan) > 0
