@@ -151,10 +151,15 @@ def start_windowed_post_counts(lines: DataFrame, table: str, checkpoint: str,
         after = read_batches(spark, f"{table}/watermark").where(
             F.col("batch_id") <= batch_id).agg(F.max("max_time").alias("m")).first()["m"]
         if after is not None:
-            closing = F.col("window_end") < F.lit(after) - late
+            # Hours that closed in this batch: they end before the new limit
+            # and did not end before the previous one.  Only their partials
+            # are read (the range filter reaches the Parquet scan).
+            upper = F.lit(after) - late - F.expr("INTERVAL 1 HOUR")
+            window = F.col("window_start") < upper
             if before is not None:
-                closing = closing & (F.col("window_end") >= F.lit(before) - late)
-            closed = windowed_post_counts_result(spark, table).where(closing)
+                window = window & (F.col("window_start") >= F.lit(before) - late
+                                   - F.expr("INTERVAL 1 HOUR"))
+            closed = hourly_counts(read_batches(spark, f"{table}/partials").where(window))
             write_batch(closed, f"{table}/final", batch_id)
         p.unpersist()
 
@@ -164,8 +169,12 @@ def start_windowed_post_counts(lines: DataFrame, table: str, checkpoint: str,
 def windowed_post_counts_result(spark: SparkSession, table: str) -> DataFrame:
     """All hours with a counted line so far: window_start, window_end,
     n_rows and distinct users."""
-    parts = read_batches(spark, f"{table}/partials",
-                         "window_start timestamp, user_id string, n bigint")
+    return hourly_counts(read_batches(spark, f"{table}/partials",
+                                      "window_start timestamp, user_id string, n bigint"))
+
+
+def hourly_counts(parts: DataFrame) -> DataFrame:
+    """Hourly rows and distinct users from (window_start, user_id, n) partials."""
     return (parts.groupBy("window_start")
             .agg(F.sum("n").cast("bigint").alias("n_rows"),
                  F.countDistinct("user_id").alias("n_users"))

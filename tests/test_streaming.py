@@ -142,6 +142,10 @@ def test_windowed_post_counts(spark, src):
     final = rows_of(read_batches(spark, f"{out}/r/final").drop("batch_id"))
     assert len({r[0] for r in final}) == len(final)
     assert set(final) <= set(got)
+    latest = max(t for t in (brute.post_time(brute.attrs(r["line"]).get("CreationDate"))
+                             for r in src["p"]) if t is not None)
+    closed = {r for r in got if r[1] < latest - dt.timedelta(days=30)}
+    assert set(final) == closed
 
 
 def test_windowed_lateness():
