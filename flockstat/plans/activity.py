@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flockstat.functions.fields import comma_fields, first_field, parse_int32
 from flockstat.functions.text import LETTERS, count_words
-from flockstat.operators.aggregates import concat_sorted, repeated_hashes
+from flockstat.operators.aggregates import concat_sorted, first_row_per_key, repeated_hashes
 from flockstat.operators.topk import top_k_rows
 from flockstat.plans.common import TWEETS, USERS, profile_locations, ranked_tweets, tables
 from flockstat.sources.tweets import tweet_fields
@@ -77,6 +77,35 @@ def user_activity_profile(tweet_lines: DataFrame, user_lines: DataFrame) -> Data
         "total_favs", "max_favs")
 
 
+def join_year_activity(tweet_lines: DataFrame, user_lines: DataFrame) -> DataFrame:
+    """Tweeting activity by the year a profile joined.
+
+    Profiles are the first line of each handle (other than ``''`` and
+    ``Handle``); the join year comes from its last comma field when that is a
+    real ``yyyy-MM-dd`` date, else null.  A profile's tweets are the tweet
+    lines whose first comma field equals its handle, counted per handle
+    before the join.  One row per join year: profiles, profiles that tweeted,
+    their tweets, and tweets per tweeting profile (truncated).
+    """
+    u = user_lines.select("line_no", "line",
+                          first_field(comma_fields(F.col("line"))).alias("handle"))
+    u = u.where((F.col("handle") != "") & (F.col("handle") != "Handle"))
+    first = first_row_per_key(u, "handle", "line_no", "line")
+    joined = F.element_at(comma_fields(F.col("line")), -1)
+    year = F.year(F.when(joined.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+                         F.try_to_date(joined, "yyyy-MM-dd")))
+    profiles = first.select("handle", year.alias("join_year"))
+    t = (tweet_lines.select(first_field(comma_fields(F.col("line"))).alias("handle"))
+         .groupBy("handle").agg(F.count(F.lit(1)).alias("n")))
+    per = profiles.join(t, "handle", "left")
+    agg = per.groupBy("join_year").agg(
+        F.count(F.lit(1)).alias("n_profiles"),
+        F.count("n").alias("n_tweeters"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_tweets"))
+    return agg.select("join_year", "n_profiles", "n_tweeters", "n_tweets",
+                      F.expr("n_tweets div nullif(n_tweeters, 0)").alias("avg_tweets_per_tweeter"))
+
+
 def top_users_by_favs(tweet_lines: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` handles with the most favourites in total (ties by handle)."""
     per = ranked_tweets(tweet_lines).groupBy("handle").agg(
@@ -111,6 +140,11 @@ def run_user_activity_profile(spark: SparkSession, root: str) -> DataFrame:
     return user_activity_profile(tweets, users)
 
 
+def run_join_year_activity(spark: SparkSession, root: str) -> DataFrame:
+    tweets, users = tables(spark, root, TWEETS, USERS)
+    return join_year_activity(tweets, users)
+
+
 def run_top_users_by_favs(spark: SparkSession, root: str) -> DataFrame:
     (tweets,) = tables(spark, root, TWEETS)
     return top_users_by_favs(tweets)

@@ -557,3 +557,29 @@ def mention_reciprocity(tweets):
                 n[(t["handle"], b)] += 1
     return [(a, b, c, n[(b, a)]) for (a, b), c in n.items()
             if (b, a) in n and a.encode() < b.encode()]
+
+
+def join_year_activity(tweets, users):
+    first = {}
+    for r in users:
+        h = first_field(r["line"])
+        if h in ("", "Handle"):
+            continue
+        if h not in first or r["line_no"] < first[h][0]:
+            first[h] = (r["line_no"], r["line"])
+    counts = Counter(first_field(r["line"]) for r in tweets)
+    agg = defaultdict(lambda: [0, 0, 0])
+    for h, (_, line) in first.items():
+        raw = line.split(",")[-1]
+        year = None
+        if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", raw):
+            try:
+                year = dt.date.fromisoformat(raw).year
+            except ValueError:
+                year = None
+        a = agg[year]
+        a[0] += 1
+        if counts.get(h):
+            a[1] += 1
+            a[2] += counts[h]
+    return [(y, a[0], a[1], a[2], a[2] // a[1] if a[1] else None) for y, a in agg.items()]

@@ -194,3 +194,8 @@ def test_substring_join_paths_agree(data):
                                    scan_max_needles=0))
     assert_same_rows(scan, grams)
     assert len(scan) > 0
+
+
+def test_join_year_activity(data):
+    assert_same_rows(rows_of(activity.join_year_activity(data["tw"], data["us"])),
+                     brute.join_year_activity(data["t"], data["u"]))
