@@ -8,11 +8,18 @@ from conftest import data_dir
 from flockstat import cli
 
 
+def fresh(spark):
+    # Observations register with their session; Spark ML jobs later run in a
+    # session that holds them fail to serialise, so these tests use their own.
+    return spark.newSession()
+
+
 def _read(spark, path):
     return sorted(r.value for r in spark.read.text(path).collect())
 
 
 def test_reports_round_trip(spark):
+    spark = fresh(spark)
     root = str(data_dir() / "sf0.001")
     base = tempfile.mkdtemp(prefix="flockstat-cli-")
 
@@ -50,6 +57,7 @@ def test_reports_round_trip(spark):
 
 
 def test_output_folder_must_not_exist(spark):
+    spark = fresh(spark)
     root = str(data_dir() / "sf0.001")
     out = tempfile.mkdtemp(prefix="flockstat-cli-exists-")
     try:
