@@ -85,7 +85,9 @@ def _top_tweets(spark, root, out, params):
 
 def _location_report(spark, root, out, params):
     tw, us = tables(spark, root, TWEETS, USERS)
-    df = locations.location_report(tw, us, int(params.get("k", 5)))
+    # One aggregation of the joined rows feeds both outputs.
+    bins = locations.tweets_by_location(tw, us).persist()
+    df = locations.report_from_bins(bins, int(params.get("k", 5)))
     # The counters observe the sorted rows: below the sort, the sampling pass
     # of the range partitioning would count them again.
     obs = Observation("locations")
@@ -94,7 +96,9 @@ def _location_report(spark, root, out, params):
     value = F.when(F.col("output") == "bins", F.col("tweets")).otherwise(
         F.col("n_tweets").cast("string"))
     write_named_outputs(df, "output", "location", value, out)
-    return obs.get
+    counters = obs.get
+    bins.unpersist()
+    return counters
 
 
 def _location_rows(spark, root, out, params):

@@ -80,10 +80,18 @@ def location_report(tweet_lines: DataFrame, user_lines: DataFrame, k: int = 5) -
     """Both named outputs of the location job under one schema.
 
     ``bins`` rows are :func:`tweets_by_location`; ``Top5`` rows are the top
-    ``k`` computed from the same per-location counts, so the joined rows are
-    aggregated once and the shared exchange is reused.
+    ``k`` computed from the same per-location rows.  The bins are persisted,
+    so the joined rows are aggregated once for both outputs (the top-k alone
+    would prune the concatenation and plan a second aggregation).  To release
+    them afterwards, persist the bins yourself and call
+    :func:`report_from_bins`.
     """
-    bins = tweets_by_location(tweet_lines, user_lines)
+    return report_from_bins(tweets_by_location(tweet_lines, user_lines).persist(), k)
+
+
+def report_from_bins(bins: DataFrame, k: int = 5) -> DataFrame:
+    """``bins`` and ``Top5`` rows from per-location bins (location, n_tweets,
+    tweets), with ``output`` naming the output of each row."""
     top = top_k_collapsed(bins.select("location", "n_tweets"), "n_tweets", "location", k)
     return (bins.select(F.lit("bins").alias("output"), "location", "n_tweets", "tweets")
             .unionByName(top.select(F.lit("Top5").alias("output"), "location", "n_tweets",
