@@ -118,6 +118,9 @@ def top_words_by_location(tweet_lines: DataFrame, user_lines: DataFrame, k: int
 
     Words are counted per (handle, word) before the join, then per
     (location, word); the per-location ranking keeps ``k`` rows per group.
+    Spark applies that limit in every task before the shuffle on location
+    (a partial window group limit), so a location holding a large share of
+    the tweets sends at most ``k`` candidates per task.
     """
     t = tweet_fields(tweet_lines)
     words = (t.select("handle", F.explode(word_runs(F.lower(F.col("text")), "a-z")).alias("word"))

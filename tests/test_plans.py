@@ -68,3 +68,9 @@ def test_pre_aggregation_before_join(t):
     plan = plan_of(locations.location_counts(tw, us))
     # tweets are counted per handle (partial and final) before the join
     assert plan.count("HashAggregate") >= 4
+
+
+def test_per_location_top_words_limited_before_shuffle(t):
+    tw, us, _, _ = t
+    plan = plan_of(locations.top_words_by_location(tw, us))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
