@@ -80,7 +80,8 @@ def _top_tweets(spark, root, out, params):
     tw, us = tables(spark, root, TWEETS, USERS)
     write_key_value(favorites.top_favorited_tweets(tw, us, int(params.get("k", 10))),
                     "user_line", "tweet_line", out)
-    return {}
+    skipped = favorites.unreadable_favs(tw).first()[0]
+    return {"SKIPPED_BAD_FAVS": skipped}
 
 
 def _location_report(spark, root, out, params):
@@ -96,16 +97,15 @@ def _location_report(spark, root, out, params):
     value = F.when(F.col("output") == "bins", F.col("tweets")).otherwise(
         F.col("n_tweets").cast("string"))
     write_named_outputs(df, "output", "location", value, out)
-    counters = obs.get
+    counters = dict(obs.get)
+    counters["SKIPPED_PROFILES"] = locations.unlocated_profiles(us).first()[0]
     bins.unpersist()
     return counters
 
 
 def _location_rows(spark, root, out, params):
     tw, us = tables(spark, root, TWEETS, USERS)
-    df = locations.matched_tweet_rows(tw, us)
-    # An empty location is written as its own folder value.
-    df.write.mode("errorifexists").partitionBy("location").parquet(out)
+    locations.write_location_rows(locations.matched_tweet_rows(tw, us), out)
     return {}
 
 

@@ -43,6 +43,31 @@ def matched_tweet_rows(tweet_lines: DataFrame, user_lines: DataFrame) -> DataFra
     return joined.select("location", "line_no", sanitize_for_bin(F.col("line")).alias("tweet"))
 
 
+def unlocated_profiles(user_lines: DataFrame) -> DataFrame:
+    """One row, one column: profile lines (``Handle`` headers aside) skipped
+    for a bad escape or too few fields, i.e. without a location."""
+    from flockstat.sources.users import user_fields
+    u = user_fields(user_lines).where(F.col("handle") != "Handle")
+    return u.agg(F.count_if(F.col("location").isNull()).alias("skipped"))
+
+
+def write_location_rows(rows: DataFrame, path: str) -> None:
+    """Write :func:`matched_tweet_rows` as one folder per location.
+
+    Spark stores an empty partition value as its default partition; it reads
+    back as null, which :func:`read_location_rows` turns back into ``''``
+    (a location is never null here).
+    """
+    rows.write.mode("errorifexists").partitionBy("location").parquet(path)
+
+
+def read_location_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Read rows written by :func:`write_location_rows`, ``''`` restored."""
+    df = spark.read.parquet(path)
+    return df.select(F.coalesce(F.col("location").cast("string"), F.lit("")).alias("location"),
+                     "line_no", "tweet")
+
+
 def tweets_by_location(tweet_lines: DataFrame, user_lines: DataFrame) -> DataFrame:
     """Per location: matched tweets and all their sanitised lines, each
     prefixed by ``:`` and concatenated in ascending code-point order.

@@ -50,6 +50,10 @@ def test_reports_round_trip(spark):
     top = _read(spark, os.path.join(out, "output=Top5"))
     assert len(top) == counters["Top5"]
 
+    out = os.path.join(base, "top")
+    counters = cli.run(spark, "top_favorited_tweets", root, out, {})
+    assert counters["SKIPPED_BAD_FAVS"] >= 0 and _read(spark, out)
+
     out = os.path.join(base, "cohort")
     cli.run(spark, "cohort_tweet_averages", root, out, {})
     (line,) = _read(spark, out)
@@ -66,3 +70,19 @@ def test_output_folder_must_not_exist(spark):
         assert "already exists" in str(e) or "PATH_ALREADY_EXISTS" in str(e)
     else:
         raise AssertionError("writing into an existing folder must fail")
+
+
+def test_location_rows_keep_empty_location(spark):
+    from flockstat.plans import locations
+    spark = fresh(spark)
+    # Made-up export lines: one profile with an empty location, one with a town.
+    tw = spark.createDataFrame([(1, "f", "a,t,x,1,x,x"), (2, "f", "b,t,x,2,x,x")],
+                               "line_no bigint, file string, line string")
+    us = spark.createDataFrame([(1, "f", "a,1,2,x,x"), (2, "f", 'b,B,"Macon, GA",x,x')],
+                               "line_no bigint, file string, line string")
+    rows = locations.matched_tweet_rows(tw, us)
+    out = os.path.join(tempfile.mkdtemp(prefix="flockstat-rows-"), "rows")
+    locations.write_location_rows(rows, out)
+    back = sorted(tuple(r) for r in locations.read_location_rows(spark, out).collect())
+    assert back == sorted(tuple(r) for r in rows.collect())
+    assert ("", 1, "a,t,x,1,x,x") in back
