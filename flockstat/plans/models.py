@@ -123,9 +123,10 @@ def user_location_inference(tweet_lines: DataFrame, user_lines: DataFrame,
     """Infer the region of tweeting handles without a usable profile location
     from the words they tweet.
 
-    Words are counted per handle, a multinomial naive Bayes model is fit on
-    handles whose first usable profile location has a region, and every
-    tweeting handle gets a prediction.  The label is the region (the slug's
+    Each handle's distinct words are hashed into binary features (the list is
+    bounded by the vocabulary however much a handle writes), a naive Bayes
+    model is fit on handles whose first usable profile location has a
+    region, and every tweeting handle gets a prediction.  The label is the region (the slug's
     last part, such as ``GA`` or ``TX``) rather than the town: towns hold too
     few users to learn from, and the model's size (regions x hashed
     features) stays fixed as the data grows.  One row per tweeting handle:
@@ -133,9 +134,11 @@ def user_location_inference(tweet_lines: DataFrame, user_lines: DataFrame,
     ``unknown``), inferred region and its probability.
     """
     t = tweet_fields(tweet_lines).where(F.col("handle") != "")
+    # Distinct words per handle: the list is bounded by the vocabulary, not by
+    # how much a handle writes, and the terms are binary features.
     per_handle = (t.select("handle", F.explode(F.regexp_extract_all(
         F.lower(F.translate("text", "'", "")), F.lit("[a-z]+"), 0)).alias("w"))
-        .groupBy("handle").agg(F.collect_list("w").alias("words")))
+        .distinct().groupBy("handle").agg(F.collect_list("w").alias("words")))
     handles = t.select("handle").distinct().join(per_handle, "handle", "left").select(
         "handle", F.coalesce("words", F.array().cast("array<string>")).alias("words"))
     loc = profile_locations(user_lines).select(
@@ -146,7 +149,7 @@ def user_location_inference(tweet_lines: DataFrame, user_lines: DataFrame,
     train = rows.where(F.col("split") == "train")
     indexer = StringIndexer(inputCol="known_region", outputCol="y", handleInvalid="keep").fit(train)
     pipeline = Pipeline(stages=[
-        HashingTF(inputCol="words", outputCol="features", numFeatures=features),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=features, binary=True),
         NaiveBayes(featuresCol="features", labelCol="y", smoothing=1.0, modelType="multinomial"),
     ])
     model = pipeline.fit(indexer.transform(train))

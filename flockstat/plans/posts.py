@@ -35,16 +35,15 @@ def post_type_distribution(lines: DataFrame, history_types: DataFrame) -> DataFr
     """Rows per history type, named from ``history_types``.
 
     Only lines with at least one attribute count.  The codes are counted
-    first (few distinct values), then joined to the type table, which has a
-    fixed small size and is broadcast.  Missing or unmatched codes share one
-    row with a null type.
+    first (one row per distinct code), then joined to the type table;
+    adaptive execution broadcasts whichever side it measures small.  Missing
+    or unmatched codes share one row with a null type.
     """
     p = post_fields(lines).where(F.size(F.map_keys("attrs")) > 0)
     per_code = p.groupBy("post_history_type_id").agg(F.count(F.lit(1)).alias("n"))
     types = history_types.select(F.col("type_id").cast("int").alias("type_id"), "name",
                                  F.col("type_id").cast("string").alias("_code"))
-    joined = per_code.join(F.broadcast(types),
-                           per_code["post_history_type_id"] == types["_code"], "left")
+    joined = per_code.join(types, per_code["post_history_type_id"] == types["_code"], "left")
     return joined.groupBy("type_id", "name").agg(F.sum("n").cast("bigint").alias("n"))
 
 
