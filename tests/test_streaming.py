@@ -172,3 +172,18 @@ def test_profile_merge(spark, src):
     name = users.select("file").first()[0]
     merge.merge_file(spark, table, users.where(users.file == name), 99)
     assert_same_rows(rows_of(merge.profiles(spark, table)), rows_of(first))
+
+
+def test_profile_merge_resumes(spark, src):
+    # Two export files made from the one test file, split at its middle line.
+    users = src["us"]
+    middle = users.agg(F.percentile_approx("line_no", 0.5)).first()[0]
+    two = users.withColumn("file", F.when(F.col("line_no") <= middle, F.lit("users_a.csv"))
+                           .otherwise(F.lit("users_b.csv")))
+    table = tempfile.mkdtemp(prefix="flockstat-profiles-resume-") + "/t"
+    # A run that stopped after merging the first file.
+    merge.merge_file(spark, table, two.where(F.col("file") == "users_a.csv"), 0)
+    resumed = merge.merge_exports(spark, two, table)
+    expect = [r for r in rows_of(profiles.user_profiles_first(users)) if r[0] != ""]
+    assert_same_rows([r[:3] for r in rows_of(resumed)], expect)
+    assert {r[3] for r in rows_of(resumed)} == {"users_a.csv", "users_b.csv"}
