@@ -2,8 +2,8 @@
 
     python -m flockstat <job> <root> <out> [--master local[*]] [--param k=v ...]
 
-Text reports are ``key<TAB>value`` lines as the original batch jobs wrote
-them; named outputs go to ``<out>/output=<name>/``; other jobs write Parquet.
+Text reports are ``key<TAB>value`` lines, one record per line, as plain text;
+named outputs go to ``<out>/output=<name>/``; other jobs write Parquet.
 The output folder must not exist.  Job counters are printed as JSON.
 """
 

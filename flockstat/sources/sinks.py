@@ -1,7 +1,7 @@
 """Sinks: tab-separated key/value text and named outputs.
 
-Results stay typed DataFrames; rendering them as the text records of the
-original batch jobs is a separate last step done here.
+Results stay typed DataFrames; rendering them as ``key<TAB>value`` text
+records is a separate last step done here.
 """
 
 from __future__ import annotations
