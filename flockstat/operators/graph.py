@@ -12,45 +12,57 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flockstat.session import ensure_checkpoint_dir
+from flockstat.session import discard, ensure_checkpoint_dir, store
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return both.where(F.col("src") != F.col("dst")).distinct()
+def _smallest_lower(edges: DataFrame) -> DataFrame:
+    """Per node its smallest lower neighbour: hub, low."""
+    return edges.groupBy(F.col("hi").alias("hub")).agg(F.min("lo").alias("low"))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def _hang_higher(edges: DataFrame) -> DataFrame:
+    """Tie every node's higher neighbours to the smallest node it knows."""
+    lows = _smallest_lower(edges)
+    return (edges.join(lows, F.col("lo") == F.col("hub"), "left")
+            .select("hi", F.coalesce("low", "lo").alias("lo")).distinct())
+
+
+def _hang_lower(edges: DataFrame) -> DataFrame:
+    """Tie every node and its lower neighbours to the smallest of them."""
+    pairs = edges.join(_smallest_lower(edges), F.col("hi") == F.col("hub")).select(
+        F.explode(F.array(F.struct("hi", F.col("low").alias("lo")),
+                          F.struct(F.col("lo").alias("hi"), F.col("low").alias("lo")))).alias("e"))
+    return pairs.select("e.*").where(F.col("hi") != F.col("lo")).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """Connected components of the undirected graph of ``edges`` (src, dst).
 
-    Returns (node, component) where the component is the smallest node of
-    its component.  Each round takes the minimum label over the neighbours,
-    then jumps every label to its own label's label, which halves distances
-    and converges in a few rounds on small-world graphs.
+    Returns (node, component) for every node that has an edge to another one;
+    the component is its smallest node.  Each round rehangs the edges around
+    ever smaller nodes until every component is a star around its smallest
+    one.  The number of rounds grows with the logarithm of the longest chain,
+    edges never become more, and each round is written to the shared
+    checkpoint folder and read back, so a lost executor costs one round.
+    Edges with a null end are ignored.
     """
     spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    und = _undirected(edges).checkpoint()
-    labels = (und.groupBy("src").agg(F.min("dst").alias("m"))
-              .select(F.col("src").alias("node"), F.least("src", "m").alias("label"))
-              .checkpoint())
-    for _ in range(max_rounds):
-        nbr = (und.join(labels.withColumnRenamed("node", "src"), "src")
-               .groupBy("dst").agg(F.min("label").alias("nl")))
-        step = (labels.join(nbr.withColumnRenamed("dst", "node"), "node", "left")
-                .select("node", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        a, b = step.alias("a"), step.alias("b")
-        jumped = (a.join(b, F.col("a.label") == F.col("b.node"), "left")
-                  .select(F.col("a.node").alias("node"),
-                          F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
-                          .alias("label"), F.col("a.label").alias("_before")))
-        jumped = jumped.join(labels.withColumnRenamed("label", "_old"), "node").checkpoint()
-        changed = jumped.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped.select("node", "label")
-        if changed == 0:
+    current, path = store(
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
+        .distinct(), "edges")
+    seen = None
+    while True:
+        mark = current.agg(
+            F.count(F.lit(1)),
+            F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
+        if mark == seen or mark[0] == 0:
             break
-    return labels.select("node", F.col("label").alias("component"))
+        seen, old = mark, path
+        current, path = store(_hang_lower(_hang_higher(current)), "edges")
+        discard(spark, old)
+    return current.select(F.col("hi").alias("node"), F.col("lo").alias("component")).unionByName(
+        current.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct())
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,

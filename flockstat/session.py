@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings that suit the jobs: adaptive execution (runtime join selection,
 #: partition coalescing and skew splitting), UTC as the session zone, and no
@@ -66,5 +66,22 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-__all__ = ["DEFAULT_CONF", "build_session", "checkpoint_root",
-           "ensure_checkpoint_dir", "scratch_path"]
+def store(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    Cuts the lineage like ``checkpoint()``, survives lost executors, and gives
+    the planner the true size of the result.  Returns the table and its path.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a table that :func:`store` wrote earlier in this run."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+__all__ = ["DEFAULT_CONF", "build_session", "checkpoint_root", "discard",
+           "ensure_checkpoint_dir", "scratch_path", "store"]

@@ -199,3 +199,10 @@ def test_substring_join_paths_agree(data):
 def test_join_year_activity(data):
     assert_same_rows(rows_of(activity.join_year_activity(data["tw"], data["us"])),
                      brute.join_year_activity(data["t"], data["u"]))
+
+
+def test_components_on_a_long_chain(spark):
+    from flockstat.operators.graph import connected_components
+    chain = [(f"u{i:04d}", f"u{i + 1:04d}") for i in range(300)] + [("x", "y"), ("z", "z")]
+    out = dict(connected_components(spark.createDataFrame(chain, "src string, dst string")).collect())
+    assert out == {**{f"u{i:04d}": "u0000" for i in range(301)}, "x": "x", "y": "x"}
