@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+from collections.abc import Iterator
+from pathlib import Path
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flockstat.llm import exact_dedup, language_id, source_mixing, url_rules
+from flockstat.llm import (boilerplate_lines, byte_pairs, exact_dedup, language_id, separator_scan,
+                           source_mixing, token_codes, url_rules)
+from flockstat.session import scratch_path
 from flockstat.sources.tables import read_table
 
 URL_POLICY = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
@@ -37,3 +45,48 @@ def run_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     labelled = pages.join(labels, F.col("page_id") == F.col("doc_id")).select(
         "url", ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("blocked"))
     return url_rules.judge_urls(pages, labelled, URL_POLICY).drop("url")
+
+
+def tokenizer_definition(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
+    """The JSON text of a tokenizer file in ``folder``, or else in TOKENIZER_DIR."""
+    return (Path(folder or os.environ["TOKENIZER_DIR"]) / name).read_text(encoding="utf-8")
+
+
+def run_boilerplate_removal(spark: SparkSession, root: str) -> DataFrame:
+    """Documents without the lines that ten sources or more share."""
+    return boilerplate_lines.remove_shared_lines(read_table(spark, root, "documents"))
+
+
+def run_token_store(spark: SparkSession, root: str) -> DataFrame:
+    """Place, length and checksum of every document, read back from a new token store."""
+    path = scratch_path(spark, "token-store")
+    token_codes.write_tokens(read_table(spark, root, "documents"), path, tokenizer_definition())
+    return token_codes.document_digests(token_codes.read_segments(spark, path))
+
+
+def run_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Token count of every document, from flat token files without an index."""
+    path, end = scratch_path(spark, "flat-tokens"), 50256
+    separator_scan.write_flat_tokens(read_table(spark, root, "documents"), path, tokenizer_definition(), end)
+    return separator_scan.named_counts(spark.read.parquet(path), end)
+
+
+def encoding_digests(docs: DataFrame, definition: str) -> DataFrame:
+    """doc_id, n_tokens, and SHA-256 of the ids and of the text decoded from them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, texts = batch["ids"].to_pylist(), batch["text"].to_pylist()
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array([len(x) // 4 for x in ids], pa.int64()),
+                 pa.array([hashlib.sha256(x).hexdigest() for x in ids], pa.string()),
+                 pa.array([hashlib.sha256(x.encode()).hexdigest() for x in texts], pa.string())],
+                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    decoded = byte_pairs.decode_ids(byte_pairs.encode_texts(docs, definition), definition)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return decoded.mapInArrow(run, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def run_byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Length and digests of every document encoded and decoded again."""
+    return encoding_digests(read_table(spark, root, "documents"), tokenizer_definition())
