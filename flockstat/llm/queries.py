@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockstat.llm import (boilerplate_lines, byte_pairs, exact_dedup, language_id, separator_scan,
-                           source_mixing, token_codes, url_rules)
+                           shingle_join, source_mixing, token_codes, url_rules)
 from flockstat.session import scratch_path
 from flockstat.sources.tables import read_table
 
@@ -90,3 +90,8 @@ def encoding_digests(docs: DataFrame, definition: str) -> DataFrame:
 def run_byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Length and digests of every document encoded and decoded again."""
     return encoding_digests(read_table(spark, root, "documents"), tokenizer_definition())
+
+
+def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share four fifths of their five-word shingles."""
+    return shingle_join.near_duplicates(read_table(spark, root, "documents"))
