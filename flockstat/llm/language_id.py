@@ -9,7 +9,7 @@ scores every model.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -17,7 +17,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from flockstat.llm.text_pieces import slices
 from flockstat.session import store
 
 #: Family of each language code.  A code that is not listed is its own family.
@@ -36,18 +38,6 @@ UNKNOWN = "und"
 _KEPT = np.array([b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256)], dtype=np.uint32)
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches of at most about :data:`SLICE` bytes of text (column ``text``)."""
-    for batch in batches:
-        ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False))
-        start = 0
-        while start < batch.num_rows:
-            base = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, base + SLICE, side="right")))
-            yield batch.slice(start, stop - start)
-            start = stop
-
-
 def _triples(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bucket of every byte triple of ``texts``, and where each text starts.
 
@@ -63,10 +53,11 @@ def _triples(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _slices(batches):
-        buckets, starts = _triples(batch["text"])
-        rows = [np.bincount(x, minlength=BUCKETS) / len(x) * BUCKETS for x in np.split(buckets, starts[1:])]
-        yield pa.RecordBatch.from_arrays([batch["lang"], pa.array(rows, pa.list_(pa.float64()))], ["lang", "shares"])
+    for batch in batches:
+        for part in slices(batch, most=SLICE):
+            buckets, starts = _triples(part["text"])
+            rows = [np.bincount(x, minlength=BUCKETS) / len(x) * BUCKETS for x in np.split(buckets, starts[1:])]
+            yield pa.RecordBatch.from_arrays([part["lang"], pa.array(rows, pa.list_(pa.float64()))], ["lang", "shares"])
 
 
 def training_sample(labelled: DataFrame, per_language: int) -> DataFrame:
@@ -160,20 +151,28 @@ def has_letter(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
-def identify_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """doc_id, lang_pred and score (0 to 1) for every row of ``docs`` (doc_id, text).
+def identify_language(docs: DataFrame, model: LanguageModel | None,
+                      columns: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """``columns`` of every row of ``docs`` (text, ...) with lang_pred and score (0 to 1).
 
     A text that is null or has no letter, and any text if there is no model,
     is ``und`` with score 0.  Whole texts are read, in slices that bound memory.
     """
+    columns = [c for c in columns if c not in ("lang_pred", "score")]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
-            names, scores = model.predict(batch["text"]) if model else ([UNKNOWN] * batch.num_rows, np.zeros(batch.num_rows))
-            known = batch["known"].to_numpy(zero_copy_only=False)
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([n if k else UNKNOWN for n, k in zip(names, known, strict=True)], pa.string()),
-                 pa.array(np.where(known, scores, 0.0))], ["doc_id", "lang_pred", "score"])
-
-    rows = docs.select("doc_id", "text", has_letter(F.col("text")).alias("known"))
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc_id {kind}, lang_pred string, score double")
+        for batch in batches:
+            for part in slices(batch, most=SLICE):
+                rows = part.num_rows
+                names, scores = model.predict(part["text"]) if model else ([UNKNOWN] * rows, np.zeros(rows))
+                known = part.column(rows_at["_known"]).to_numpy(zero_copy_only=False)
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(rows_at[c]) for c in columns),
+                     pa.array([n if k else UNKNOWN for n, k in zip(names, known, strict=True)], pa.string()),
+                     pa.array(np.where(known, scores, 0.0))], [*columns, "lang_pred", "score"])
+
+    needed = [*dict.fromkeys([*columns, "text"])]
+    rows_at = {c: k for k, c in enumerate([*needed, "_known"])}
+    schema = T.StructType([*(docs.schema[c] for c in columns), T.StructField("lang_pred", T.StringType()),
+                           T.StructField("score", T.DoubleType())])
+    return docs.select(*needed, has_letter(F.col("text")).alias("_known")).mapInArrow(run, schema)

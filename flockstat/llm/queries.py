@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockstat.llm import (boilerplate_lines, byte_pairs, exact_dedup, language_id, separator_scan,
-                           shingle_join, source_mixing, token_codes, url_rules)
+                           shingle_join, source_mixing, token_codes, url_rules, vector_neighbours)
 from flockstat.session import scratch_path
 from flockstat.sources.tables import read_table
 
@@ -95,3 +95,8 @@ def run_byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
 def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share four fifths of their five-word shingles."""
     return shingle_join.near_duplicates(read_table(spark, root, "documents"))
+
+
+def run_near_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of 0.98 or more."""
+    return vector_neighbours.near_vectors(read_table(spark, root, "embeddings"))
