@@ -80,7 +80,7 @@ def scan_separators(blocks: DataFrame, end: int) -> DataFrame:
     order = Window.partitionBy("file").orderBy("block")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     placed = found.withColumn("ahead", F.coalesce(F.sum("n_ids").over(before), F.lit(0)))
-    last = F.col("ahead") + F.element_at("ends", -1) + 1
+    last = F.col("ahead") + F.try_element_at("ends", F.lit(-1)) + 1
     placed = (placed.withColumn("closed", F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)))
               .withColumn("open", F.coalesce(F.max(F.when(F.size("ends") > 0, last)).over(before), F.lit(0)))
               .withColumn("final", F.lead("block").over(order).isNull()))

@@ -310,7 +310,8 @@ def similar_links(sets: DataFrame, classes: DataFrame, percent: int, chunk: int
     return met.unionByName(far)
 
 
-def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, orders: int = 2) -> DataFrame:
+def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, orders: int = 2,
+                    chunk: int = CHUNK) -> DataFrame:
     """Groups of documents whose sets of word ``size``-grams are similar.
 
     Two rows of ``docs`` (doc_id, text) link when their common shingles are at
@@ -331,7 +332,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, orders: i
                       .select("doc_id", "head"), "equal-sets")
     own = copies.where(F.col("doc_id") == F.col("head")).select("doc_id").distinct()
     single, _ = store(alike.join(own, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "distinct-sets")
-    links = similar_links(single, candidate_classes(single, orders, percent), percent)
+    links = similar_links(single, candidate_classes(single, orders, percent), percent, chunk)
     links = links.unionByName(copies.select(F.col("doc_id").alias("src"), F.col("head").alias("dst")))
     groups = connected_components(links).withColumnRenamed("node", "doc_id")
     return sets.select("doc_id", "n_shingles").join(groups, "doc_id", "left").select(
