@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-INT32_PATTERN = r"^[+-]?[0-9]+$"
+INT32_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def comma_fields(line: Column) -> Column:

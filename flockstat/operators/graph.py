@@ -1,9 +1,8 @@
 """Iterative graph algorithms on edge DataFrames.
 
 Both algorithms keep one row per node and one per edge, do a bounded number
-of joins and aggregates per round, and cut the lineage with
-``DataFrame.checkpoint()`` into the session's ``spark.checkpoint.dir`` so a
-lost executor recomputes at most one round.  Only a single number per round
+of joins and aggregates per round, and write each round to the session's
+``spark.checkpoint.dir`` so a lost executor recomputes at most one round.  Only a single number per round
 (the convergence test) reaches the driver.
 """
 
@@ -72,7 +71,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     Every node has teleport ``(1 - damping) / N``; a node spreads its rank
     equally over its out-edges, and the rank of nodes without out-edges is
     spread evenly over all nodes.  Power iteration until the L1 change is
-    below ``tol``.  Every round reads the previous ranks twice (to spread
+    below ``tol``; an error if that takes more than ``max_rounds``.  Every round reads the previous ranks twice (to spread
     them and to compare with them), so each round is checkpointed: without
     it the plan would double in size per round.  Returns (node, rank); the
     ranks sum to 1.
@@ -107,5 +106,5 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         ranks = new.select("node", "dangling", "rank")
         dangling_mass = stats["dm"] or 0.0
         if stats["delta"] < tol:
-            break
-    return ranks.select("node", "rank")
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks have not settled after {max_rounds} rounds")

@@ -54,18 +54,18 @@ def unlocated_profiles(user_lines: DataFrame) -> DataFrame:
 def write_location_rows(rows: DataFrame, path: str) -> None:
     """Write :func:`matched_tweet_rows` as one folder per location.
 
-    Spark stores an empty partition value as its default partition; it reads
-    back as null, which :func:`read_location_rows` turns back into ``''``
-    (a location is never null here).
+    Folders are named ``at=:<location>``, so the empty location has a name
+    too, and the location itself stays a column of the files.  Each folder
+    gets a few files at most, however many tasks made the rows.
     """
-    rows.write.mode("errorifexists").partitionBy("location").parquet(path)
+    named = rows.withColumn("at", F.concat(F.lit(":"), "location"))
+    (named.repartition("at", F.pmod("line_no", F.lit(8)))
+     .write.mode("errorifexists").partitionBy("at").parquet(path))
 
 
 def read_location_rows(spark: SparkSession, path: str) -> DataFrame:
-    """Read rows written by :func:`write_location_rows`, ``''`` restored."""
-    df = spark.read.parquet(path)
-    return df.select(F.coalesce(F.col("location").cast("string"), F.lit("")).alias("location"),
-                     "line_no", "tweet")
+    """Read rows written by :func:`write_location_rows`."""
+    return spark.read.parquet(path).select("location", "line_no", "tweet")
 
 
 def tweets_by_location(tweet_lines: DataFrame, user_lines: DataFrame) -> DataFrame:
@@ -105,19 +105,20 @@ def location_report(tweet_lines: DataFrame, user_lines: DataFrame, k: int = 5) -
     """Both named outputs of the location job under one schema.
 
     ``bins`` rows are :func:`tweets_by_location`; ``Top5`` rows are the top
-    ``k`` computed from the same per-location rows.  The bins are persisted,
-    so the joined rows are aggregated once for both outputs (the top-k alone
-    would prune the concatenation and plan a second aggregation).  To release
-    them afterwards, persist the bins yourself and call
-    :func:`report_from_bins`.
+    ``k`` of :func:`location_counts`, which never touches the tweet texts.
     """
-    return report_from_bins(tweets_by_location(tweet_lines, user_lines).persist(), k)
+    return _report(tweets_by_location(tweet_lines, user_lines),
+                   location_counts(tweet_lines, user_lines), k)
 
 
 def report_from_bins(bins: DataFrame, k: int = 5) -> DataFrame:
     """``bins`` and ``Top5`` rows from per-location bins (location, n_tweets,
     tweets), with ``output`` naming the output of each row."""
-    top = top_k_collapsed(bins.select("location", "n_tweets"), "n_tweets", "location", k)
+    return _report(bins, bins, k)
+
+
+def _report(bins: DataFrame, counts: DataFrame, k: int) -> DataFrame:
+    top = top_k_collapsed(counts.select("location", "n_tweets"), "n_tweets", "location", k)
     return (bins.select(F.lit("bins").alias("output"), "location", "n_tweets", "tweets")
             .unionByName(top.select(F.lit("Top5").alias("output"), "location", "n_tweets",
                                     F.lit(None).cast("string").alias("tweets"))))

@@ -26,31 +26,24 @@ def line_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name).select(*LINE_COLUMNS)
 
 
-#: Room for one file's byte offsets in a line number (8 TiB per file).
-_FILE_SPAN = 1 << 43
-
-
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Scan line-delimited text files into a line table.
 
-    ``line_no`` increases in export order and is unique: files in path order,
-    then lines in file order.  Each file split is read in order by one task,
-    so a line's number is its file's rank times 2^43, plus its split's start
-    offset, plus its index within the split (a split holds no more lines than
-    bytes).  Only one row per file and one per split are aggregated; the
-    lines themselves never shuffle.
+    ``line_no`` counts the lines from 0: files in path order, then lines in
+    file order.  Each file split is read in order by one task, so a line's
+    number is the count of lines in the splits before its own plus its index
+    within it.  One row per split is aggregated; the lines never shuffle.
     """
     df = spark.read.text(paths).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"))
-    splits = df.groupBy("_path", "_block").agg(F.min("_pos").alias("_first"))
-    files = (splits.select("_path").distinct()
-             .withColumn("_rank", F.dense_rank().over(Window.orderBy("_path")) - 1))
-    numbered = df.join(splits, ["_path", "_block"]).join(files, "_path")
-    return numbered.select(
-        (F.col("_rank") * F.lit(_FILE_SPAN) + F.col("_block")
-         + F.col("_pos") - F.col("_first")).alias("line_no"),
+    before = Window.orderBy("_path", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (df.groupBy("_path", "_block")
+              .agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+              .withColumn("_ahead", F.coalesce(F.sum("_lines").over(before), F.lit(0))))
+    return df.join(splits, ["_path", "_block"]).select(
+        (F.col("_ahead") + F.col("_pos") - F.col("_first")).alias("line_no"),
         F.element_at(F.split("_path", "/"), -1).alias("file"),
         "line")

@@ -21,7 +21,7 @@ from flockstat.sources.posts import ingest_post_history, post_fields
 from flockstat.sources.rejects import post_rejects, tweet_rejects
 from flockstat.sources.tweets import ingest_tweets, tweet_fields
 from flockstat.streaming.source import (
-    exclusive_running_max, latest_per_key, line_stream, read_batches, run_available,
+    exclusive_running_max, latest_per_key, table_stream, read_batches, run_available,
     write_batch)
 
 _HOUR_MICROS = 3_600_000_000
@@ -140,7 +140,7 @@ def start_windowed_post_counts(lines: DataFrame, table: str, checkpoint: str,
         # Parsed once per batch; the counts and the new maximum both read it.
         p = p.persist()
         counted = p.where(F.col("max_before").isNull() | (F.col("t") >= F.col("max_before") - late))
-        hour = F.timestamp_micros(F.expr(f"unix_micros(t) div {_HOUR_MICROS} * {_HOUR_MICROS}"))
+        hour = F.timestamp_micros(F.expr(f"unix_micros(t) - pmod(unix_micros(t), {_HOUR_MICROS})"))
         partial = (counted.groupBy(hour.alias("window_start"), "user_id")
                    .agg(F.count(F.lit(1)).alias("n")))
         write_batch(partial, f"{table}/partials", batch_id)
@@ -214,7 +214,7 @@ def ingested(spark: SparkSession, table: str) -> DataFrame:
 
 def _run(spark: SparkSession, root: str, table_name: str, start, result, name: str):
     base = scratch_path(spark, name)
-    lines = line_stream(spark, root, f"{table_name}.parquet")
+    lines = table_stream(spark, root, table_name)
     run_available(start(lines, f"{base}/out", f"{base}/checkpoint"))
     return result(spark, f"{base}/out")
 
@@ -246,7 +246,7 @@ def run_windowed_post_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def run_incremental_tweet_ingest(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "tweet-ingest")
-    lines = line_stream(spark, root, "tweet_lines.parquet")
+    lines = table_stream(spark, root, "tweet_lines")
     run_available(start_tweet_ingest(lines, f"{base}/table", f"{base}/quarantine",
                                      f"{base}/checkpoint"))
     return ingested(spark, f"{base}/table")
@@ -254,7 +254,7 @@ def run_incremental_tweet_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def run_incremental_post_ingest(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "post-ingest")
-    lines = line_stream(spark, root, "post_history_lines.parquet")
+    lines = table_stream(spark, root, "post_history_lines")
     run_available(start_post_ingest(lines, f"{base}/table", f"{base}/quarantine",
                                     f"{base}/checkpoint"))
     return ingested(spark, f"{base}/table")

@@ -62,7 +62,9 @@ def merge_exports(spark: SparkSession, user_lines: DataFrame, table: str) -> Dat
     log = _log(spark, table)
     done = {r["file"] for r in log.select("file").collect()}
     next_id = (log.agg(F.max("merge_id")).first()[0] or 0) + 1 if done else 0
-    names = sorted(r["file"] for r in user_lines.select("file").distinct().collect())
+    # A line's number grows from file to file; names such as users_10.csv don't sort so.
+    order = user_lines.groupBy("file").agg(F.min("line_no").alias("first")).orderBy("first", "file")
+    names = [r["file"] for r in order.collect()]
     for name in names:
         if name in done:
             continue

@@ -21,6 +21,16 @@ def line_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, root: str, name: str,
+                 files_per_batch: int | None = 1) -> DataFrame:
+    """Stream the line table ``name`` under ``root``, which may be one Parquet
+    file or a folder of part files."""
+    reader = spark.readStream.schema(LINE_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
 def run_available(writer) -> None:
     """Process everything available now, then stop (restartable)."""
     query = writer.trigger(availableNow=True).start()

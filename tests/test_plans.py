@@ -45,7 +45,7 @@ def all_queries(t):
 def test_no_python_and_no_cartesian(t):
     for name, df in all_queries(t).items():
         plan = plan_of(df)
-        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
+        assert not any(x in plan for x in ("EvalPython", "MapInPandas", "MapInArrow")), name
         assert "CartesianProduct" not in plan, name
 
 

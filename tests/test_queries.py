@@ -184,16 +184,13 @@ def test_hashtags_and_reciprocity(data):
                      brute.mention_reciprocity(data["t"]))
 
 
-def test_substring_join_paths_agree(data):
+def test_substring_join_with_shared_starts(spark):
     from flockstat.operators.joins import substring_join
-    from pyspark.sql import functions as F
-    users = data["us"].select(F.split("line", ",")[0].alias("handle"))
-    tweets = data["tw"].select("line_no", "line")
-    scan = rows_of(substring_join(users, "handle", tweets, "line_no", "line"))
-    grams = rows_of(substring_join(users, "handle", tweets, "line_no", "line",
-                                   scan_max_needles=0))
-    assert_same_rows(scan, grams)
-    assert len(scan) > 0
+    names = [f"kettle{i}" for i in range(60)] + ["ket", "kettle", "bird", "", "é", "kettle1 x"]
+    texts = [(0, "kettle12 met kettle1 xy"), (1, "a kettlebird é"), (2, ""), (3, None), (4, "kettle59kettle5")]
+    found = substring_join(spark.createDataFrame([(n,) for n in names], "name string"), "name",
+                           spark.createDataFrame(texts, "id long, text string"), "id", "text")
+    assert_same_rows(rows_of(found), [(n, i) for n in names for i, t in texts if n and t and n in t])
 
 
 def test_join_year_activity(data):
