@@ -25,6 +25,9 @@ from flockstat.llm.text_pieces import PieceEncoder, slices
 #: The public split pattern of this kind of vocabulary.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 END, GONE = -1, -2
+#: Bytes of text, and distinct pieces, that are merged together: the index of
+#: their pairs takes several times their room.
+SLICE, PIECES, REMEMBERED = 6_000_000, 100_000, 300_000
 
 
 def byte_characters() -> list[str]:
@@ -121,12 +124,14 @@ class BytePairs:
         return [ids[a:b] for a, b in zip([0, *stops], stops)]
 
     def encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
-        split = [WORDS.findall(piece) for piece in pieces]
-        words = list({word for found in split for word in found})
-        ids = dict(zip(words, self.encode_words([w.encode() for w in words])))
-        ids |= {text: np.uint32(i).tobytes() for text, i in self.special.items()}
-        for piece, found in zip(pieces, split):
-            yield ids[piece] if piece in self.special else b"".join([ids[word] for word in found])
+        for start in range(0, len(pieces), PIECES):
+            some = pieces[start:start + PIECES]
+            split = [WORDS.findall(piece) for piece in some]
+            words = list({word for found in split for word in found})
+            ids = dict(zip(words, self.encode_words([w.encode() for w in words])))
+            ids |= {text: np.uint32(i).tobytes() for text, i in self.special.items()}
+            for piece, found in zip(some, split):
+                yield ids[piece] if piece in self.special else b"".join([ids[word] for word in found])
 
     def decode(self, ids: bytes) -> str:
         """The text of ``ids``; bytes that are no UTF-8 become U+FFFD."""
@@ -138,7 +143,7 @@ class BytePairs:
 def _codec(definition: str) -> tuple[BytePairs, PieceEncoder]:
     """Kept by a Python worker from task to task."""
     pairs = BytePairs(definition)
-    return pairs, PieceEncoder(pairs.encode_pieces, pairs.special)
+    return pairs, PieceEncoder(pairs.encode_pieces, pairs.special, REMEMBERED)
 
 
 def encode_texts(docs: DataFrame, definition: str) -> DataFrame:
@@ -147,7 +152,7 @@ def encode_texts(docs: DataFrame, definition: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, encoder = _codec(definition)
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, most=SLICE):
                 ids = encoder.encode(part["text"])
                 yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
@@ -161,7 +166,7 @@ def decode_ids(encoded: DataFrame, definition: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, _ = _codec(definition)
         for batch in batches:
-            for part in slices(batch, "ids"):
+            for part in slices(batch, "ids", SLICE):
                 texts = [pairs.decode(ids or b"") for ids in part["ids"].to_pylist()]
                 yield pa.RecordBatch.from_arrays([part["doc_id"], part["ids"], pa.array(texts, pa.string())],
                                                  ["doc_id", "ids", "text"])

@@ -46,13 +46,15 @@ class PieceEncoder:
     are little-endian unsigned 32-bit integers.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], special: Iterable[str]):
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], special: Iterable[str],
+                 remembered: int = REMEMBERED):
         self._encode, self._special = encode, sorted(special)
         marks = "|".join(map(re.escape, self._special))
         self._sections = re.compile(f"({marks})") if marks else None
         # Texts with two white-space characters on end, or with special strings.
         self._odd = "|".join([f" [{_SPACE_RE2}]", MARK, *map(re.escape, self._special)])
         self._codes: dict[str, bytes] = {}
+        self._remembered = remembered
 
     def _odd_pieces(self, text: str) -> list[str]:
         sections = self._sections.split(text) if self._sections else [text]
@@ -77,7 +79,7 @@ class PieceEncoder:
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text; a null text has none."""
-        if len(self._codes) > REMEMBERED:
+        if len(self._codes) > self._remembered:
             self._codes = {}
         texts = pc.fill_null(texts, "").cast(pa.large_string())
         odd = pc.match_substring_regex(texts, self._odd)
