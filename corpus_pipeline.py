@@ -46,9 +46,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def token_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """doc_id, ids, the text decoded from them, and n_tokens."""
-    definition = tokenizer_definition()
-    decoded = byte_pairs.decode_ids(byte_pairs.encode_texts(docs, definition), definition)
-    return decoded.withColumn("n_tokens", (F.length("ids") / 4).cast("bigint"))
+    return byte_pairs.round_trip(docs, tokenizer_definition()).withColumn("n_tokens", (F.length("ids") / 4).cast("bigint"))
 
 
 STAGES = [

@@ -146,31 +146,44 @@ def _codec(definition: str) -> tuple[BytePairs, PieceEncoder]:
     return pairs, PieceEncoder(pairs.encode_pieces, pairs.special, REMEMBERED)
 
 
+def encoded(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
+    """doc_id and ids of batches of doc_id and text, within a task."""
+    _, encoder = _codec(definition)
+    for batch in batches:
+        for part in slices(batch, most=SLICE):
+            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(encoder.encode(part["text"]), pa.binary())],
+                                             ["doc_id", "ids"])
+
+
+def decoded(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
+    """doc_id, ids and text of batches of doc_id and ids, within a task."""
+    pairs, _ = _codec(definition)
+    for batch in batches:
+        for part in slices(batch, "ids", 4 * SLICE):
+            texts = [pairs.decode(ids or b"") for ids in part["ids"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([part["doc_id"], part["ids"], pa.array(texts, pa.string())],
+                                             ["doc_id", "ids", "text"])
+
+
 def encode_texts(docs: DataFrame, definition: str) -> DataFrame:
     """doc_id and ids (little-endian unsigned 32-bit integers) of every row of
     ``docs`` (doc_id, text).  A null text has no ids.  Other columns are ignored."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, encoder = _codec(definition)
-        for batch in batches:
-            for part in slices(batch, most=SLICE):
-                ids = encoder.encode(part["text"])
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
-
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids binary")
+    return docs.select("doc_id", "text").mapInArrow(
+        lambda batches: encoded(batches, definition), f"doc_id {kind}, ids binary")
 
 
-def decode_ids(encoded: DataFrame, definition: str) -> DataFrame:
-    """doc_id, ids and the decoded text of every row of ``encoded`` (doc_id, ids);
+def decode_ids(rows: DataFrame, definition: str) -> DataFrame:
+    """doc_id, ids and the decoded text of every row of ``rows`` (doc_id, ids);
     null ids decode to an empty text."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, _ = _codec(definition)
-        for batch in batches:
-            for part in slices(batch, "ids", SLICE):
-                texts = [pairs.decode(ids or b"") for ids in part["ids"].to_pylist()]
-                yield pa.RecordBatch.from_arrays([part["doc_id"], part["ids"], pa.array(texts, pa.string())],
-                                                 ["doc_id", "ids", "text"])
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    return rows.select("doc_id", "ids").mapInArrow(
+        lambda batches: decoded(batches, definition), f"doc_id {kind}, ids binary, text string")
 
-    kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.select("doc_id", "ids").mapInArrow(run, f"doc_id {kind}, ids binary, text string")
 
+def round_trip(docs: DataFrame, definition: str) -> DataFrame:
+    """:func:`encode_texts`, then :func:`decode_ids`, in one Python worker for
+    each task, so that vocabulary and cache are held once."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(
+        lambda batches: decoded(encoded(batches, definition), definition), f"doc_id {kind}, ids binary, text string")

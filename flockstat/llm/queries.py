@@ -74,7 +74,7 @@ def run_token_counts(spark: SparkSession, root: str) -> DataFrame:
 def encoding_digests(docs: DataFrame, definition: str) -> DataFrame:
     """doc_id, n_tokens, and SHA-256 of the ids and of the text decoded from them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in byte_pairs.decoded(byte_pairs.encoded(batches, definition), definition):
             ids, texts = batch["ids"].to_pylist(), batch["text"].to_pylist()
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([len(x) // 4 for x in ids], pa.int64()),
@@ -82,9 +82,8 @@ def encoding_digests(docs: DataFrame, definition: str) -> DataFrame:
                  pa.array([hashlib.sha256(x.encode()).hexdigest() for x in texts], pa.string())],
                 ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    decoded = byte_pairs.decode_ids(byte_pairs.encode_texts(docs, definition), definition)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return decoded.mapInArrow(run, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def run_byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
