@@ -25,7 +25,7 @@ def _lines(text: Column) -> Column:
 
 def line_hash(line: Column) -> Column:
     """Hash of a line without white space around it; null for a blank line."""
-    bare = F.regexp_replace(line, r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", "")
+    bare = F.btrim(line, F.lit(" \t\n\x0b\f\r"))
     return F.when(bare != "", F.xxhash64(bare))
 
 
@@ -54,12 +54,16 @@ def remove_shared_lines(docs: DataFrame, min_sites: int = 10) -> DataFrame:
     repeat a doc_id are each cleaned alike.
     """
     lines = docs.select("doc_id", F.col("source").alias("site"), F.explode(_lines(F.col("text"))).alias("line"))
-    lines = lines.select("doc_id", "site", line_hash(F.col("line")).alias("hash")).where(F.col("hash").isNotNull())
+    # Stored, so that every text is split and hashed once for all the counts.
+    lines, _ = store(lines.select("doc_id", "site", line_hash(F.col("line")).alias("hash")), "line-hashes")
+    lines = lines.where(F.col("hash").isNotNull())
     shared = shared_lines(lines.select("hash", "site"), min_sites)
     found = lines.join(shared, "hash").groupBy("doc_id").agg(F.collect_set("hash").alias("shared"))
     found = found.withColumnRenamed("doc_id", "in_doc")
-    split = _lines(F.col("text"))
-    kept = F.filter(split, lambda x: ~F.coalesce(F.array_contains("shared", line_hash(x)), F.lit(False)))
-    return (docs.select("doc_id", "text").join(found, F.col("doc_id").eqNullSafe(F.col("in_doc")), "left")
-            .select("doc_id", F.array_join(kept, "\n").alias("text"), F.size(split).alias("n_lines"),
-                    (F.size(split) - F.size(kept)).alias("n_removed")))
+    split = (docs.select("doc_id", "text").join(found, F.col("doc_id").eqNullSafe(F.col("in_doc")), "left")
+             .select("doc_id", "shared", _lines(F.col("text")).alias("lines")))
+    kept = F.when(F.col("shared").isNull(), F.col("lines")).otherwise(F.filter(
+        "lines", lambda x: ~F.coalesce(F.array_contains("shared", line_hash(x)), F.lit(False))))
+    return (split.select("doc_id", "lines", kept.alias("kept"))
+            .select("doc_id", F.array_join("kept", "\n").alias("text"), F.size("lines").alias("n_lines"),
+                    (F.size("lines") - F.size("kept")).alias("n_removed")))
