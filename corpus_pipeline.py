@@ -25,11 +25,19 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def without_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of equal texts."""
-    kept = exact_dedup.exact_duplicates(docs).where("kept").select(
-        F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_text"))
-    digest = exact_dedup.sha256(exact_dedup.normalised(F.col("text")))
-    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (digest == F.col("kept_text"))
-    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    groups, _ = store(exact_dedup.exact_duplicates(docs), "copies")
+    ids = groups.groupBy(F.col("doc_id").alias("id")).agg(F.count(F.lit(1)).alias("rows"), F.max("kept").alias("kept"))
+    same_id = F.col("doc.doc_id").eqNullSafe(F.col("id"))
+    rows = docs.select(F.struct("*").alias("doc"))
+    single = rows.join(ids.where((F.col("rows") == 1) & F.col("kept")), same_id, "left_semi")
+    # Only where rows share a doc_id do their texts tell which of them stays.
+    text = exact_dedup.sha256(exact_dedup.normalised(F.col("doc.text")))
+    shared = (rows.join(ids.where((F.col("rows") > 1) & F.col("kept")), same_id, "left_semi")
+              .select("doc", F.col("doc.doc_id").alias("own_id"), text.alias("own_text")))
+    kept = groups.where("kept").select(F.col("doc_id").alias("id"), "text_sha256")
+    shared = shared.join(kept, F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_text") == F.col("text_sha256")),
+                         "left_semi").dropDuplicates(["own_id", "own_text"])
+    return single.unionByName(shared.select("doc")).select("doc.*")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
