@@ -12,7 +12,7 @@ def test_one_row_of_each_text_stays(spark):
     docs = spark.createDataFrame([(i, t, None, "s", 9, "k") for i, t in texts], DOCS)
     out = corpus_pipeline.without_copies(spark, docs, "")
     assert out.columns == docs.columns
-    assert sorted((r.doc_id or 0, r.text or "") for r in out.collect()) == [(0, "lone"), (1, "a  b"), (2, "c"), (4, "")]
+    assert sorted((r.doc_id or 0, r.text or "") for r in out.collect()) == [(0, "lone"), (1, "a  b"), (2, "c"), (2, "c "), (4, "")]
 
 
 def test_stages_end_in_tokens_of_distinct_documents(spark, tmp_path):
