@@ -19,6 +19,19 @@ def parse_post_time(raw: Column) -> Column:
                                      F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSX")))
 
 
+def parse_tweet_time(raw: Column, dates: bool = False) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-ddTHH:mm:ssZ``, read as UTC.
+
+    Strict, like :func:`parse_post_time`.  With ``dates``, ``yyyy-MM-dd`` alone
+    is midnight; otherwise it gives null.
+    """
+    clock = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
+    shape = f"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( {clock}|T{clock}Z){'?' if dates else ''}\\z"
+    time = F.when(F.length(raw) == 10, F.lit("00:00:00")).otherwise(F.substring(raw, 12, 8))
+    return F.when(raw.rlike(shape), F.try_to_timestamp(
+        F.concat(F.substring(raw, 1, 10), F.lit("T"), time, F.lit("Z")), F.lit("yyyy-MM-dd'T'HH:mm:ssX")))
+
+
 def utc_wall_clock(ts: Column) -> Column:
     """The UTC wall-clock time of ``ts`` as ``timestamp_ntz``.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flockstat.functions.fields import comma_fields, first_field
@@ -28,6 +28,26 @@ def user_locations(user_lines: DataFrame) -> DataFrame:
     return profile_locations(user_lines)
 
 
+def profile_history(user_lines: DataFrame) -> DataFrame:
+    """Every version of every profile with the lines from and to which it held.
+
+    A line that differs from the handle's line before it starts a version; an
+    equal one continues it.  ``''`` and ``Handle`` are no handles.
+    """
+    u = user_lines.select("line_no", "line", first_field(comma_fields(F.col("line"))).alias("handle"))
+    u = u.where(~F.col("handle").isin("", "Handle"))
+    order = Window.partitionBy("handle").orderBy("line_no")
+    new = u.withColumn("_before", F.lag("line").over(order)).where(~F.col("line").eqNullSafe(F.col("_before")))
+    until = F.lead("line_no").over(order)
+    return new.select("handle", F.row_number().over(order).alias("version"), "line",
+                      F.col("line_no").alias("from_line_no"), until.alias("to_line_no"),
+                      until.isNull().alias("is_current"))
+
+
+def run_profile_history(spark: SparkSession, root: str) -> DataFrame:
+    return profile_history(*tables(spark, root, USERS))
+
+
 def run_user_profiles_first(spark: SparkSession, root: str) -> DataFrame:
     (users,) = tables(spark, root, USERS)
     return user_profiles_first(users)
