@@ -4,6 +4,9 @@
 
 Text reports are ``key<TAB>value`` lines, one record per line, as plain text;
 named outputs go to ``<out>/output=<name>/``; other jobs write Parquet.
+``load_text_exports`` reads plain text exports from the folders
+``<root>/tweet_lines``, ``user_lines`` and ``post_history_lines`` and writes the
+line tables that every other job takes as its root.
 The output folder must not exist.  Job counters are printed as JSON.
 """
 
@@ -19,7 +22,11 @@ from pyspark.sql import functions as F
 from flockstat.plans import activity, cohort, favorites, locations, posts, words
 from flockstat.plans.common import POSTS, TWEETS, USERS, tables
 from flockstat.session import build_session
+from flockstat.sources.posts import ingest_post_history
 from flockstat.sources.sinks import write_key_value, write_named_outputs
+from flockstat.sources.tables import read_lines
+from flockstat.sources.tweets import ingest_tweets
+from flockstat.sources.users import ingest_users
 
 
 def _word_match(spark, root, out, params, case_sensitive):
@@ -109,7 +116,23 @@ def _location_rows(spark, root, out, params):
     return {}
 
 
+def _load_text_exports(spark, root, out, params):
+    for name in (TWEETS, USERS, POSTS):
+        read_lines(spark, f"{root}/{name}").write.mode("errorifexists").parquet(f"{out}/{name}.parquet")
+    return {}
+
+
+def _ingest(spark, root, out, name, typed):
+    (lines,) = tables(spark, root, name)
+    typed(lines).write.mode("errorifexists").parquet(out)
+    return {}
+
+
 JOBS = {
+    "load_text_exports": _load_text_exports,
+    "ingest_tweets": lambda s, r, o, p: _ingest(s, r, o, TWEETS, ingest_tweets),
+    "ingest_users": lambda s, r, o, p: _ingest(s, r, o, USERS, ingest_users),
+    "ingest_post_history": lambda s, r, o, p: _ingest(s, r, o, POSTS, ingest_post_history),
     "word_match_count": lambda s, r, o, p: _word_match(s, r, o, p, True),
     "word_match_count_ignore_case": lambda s, r, o, p: _word_match(s, r, o, p, False),
     "user_word_count": _user_word_count,
