@@ -85,8 +85,8 @@ def _split(spark, root, out, params):
 
 def _top_tweets(spark, root, out, params):
     tw, us = tables(spark, root, TWEETS, USERS)
-    write_key_value(favorites.top_favorited_tweets(tw, us, int(params.get("k", 10))),
-                    "user_line", "tweet_line", out)
+    report = favorites.top_favorited_tweets_report(tw, us, int(params.get("k", 10)))
+    report.orderBy("position").select("report_line").write.mode("errorifexists").text(out)
     skipped = favorites.unreadable_favs(tw).first()[0]
     return {"SKIPPED_BAD_FAVS": skipped}
 

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from flockstat.plans import post_states, profiles, trends
+from flockstat.plans import favorites, post_states, profiles, trends
 
 
 def table(spark, lines):
@@ -63,3 +63,11 @@ def test_profile_history(spark):
     users = table(spark, ["Handle,Name", "a,1", "b,1", "a,1", "a,2", "", "a,1"])
     assert sorted(map(tuple, profiles.profile_history(users).collect())) == [
         ("a", 1, "a,1", 1, 4, False), ("a", 2, "a,2", 4, 6, False), ("a", 3, "a,1", 6, None, True), ("b", 1, "b,1", 2, None, True)]
+
+
+def test_top_tweets_report_follows_the_users_export(spark):
+    t = table(spark, ["ann,hi @bob,0,5,x,1", "bob,yo,0,9,x,1", "zed,yo,0,9,x,1"])
+    users = spark.createDataFrame([(250_000, "f", "ann,A"), (7, "f", "bob,B"), (100_001, "f", ",none")], "line_no long, file string, line string")
+    assert sorted(map(tuple, favorites.top_favorited_tweets_report(t, users).collect())) == [
+        (1, 7, 5, "bob,B\tann,hi @bob,0,5,x,1"), (2, 100_001, 9, ",none\tzed,yo,0,9,x,1"),
+        (3, 100_001, 5, ",none\tann,hi @bob,0,5,x,1"), (4, 250_000, 5, "ann,A\tann,hi @bob,0,5,x,1")]
