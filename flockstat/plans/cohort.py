@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from flockstat.functions.fields import comma_fields, first_field
 from flockstat.operators.aggregates import global_ratios, integer_division
-from flockstat.functions.text import WIDE, count_words
 from flockstat.plans.common import TWEETS, USERS, located_handles, tables, tweets_per_handle
-from flockstat.sources.tweets import tweet_fields
 
 #: Needles that put a profile line into the Georgia cohort (case-sensitive,
 #: anywhere in the line).
@@ -61,15 +59,14 @@ def approx_cohort_tweet_averages(tweet_lines: DataFrame, user_lines: DataFrame,
     """Cohort averages (each handle once) with the number of distinct matched
     handles estimated by HyperLogLog++, for cohorts too large to count.
 
-    The tweets are semi-joined with the distinct cohort handles and reduced by
-    one global aggregate: there is no per-handle grouping of the tweets, and
-    every task sends one sketch.  At ``rsd=0.007`` a 2% error is 3.5 standard
-    deviations.  The ratios are unrounded doubles.
+    Tweets are counted per handle before the join with the cohort, so a handle
+    with a large share of all lines is one row there; then every task sends one
+    sketch.  At ``rsd=0.007`` a 2% error is 3.5 standard deviations.  The ratios
+    are unrounded doubles.
     """
-    cohort = select_cohort(user_lines, needles).select("handle").distinct()
-    t = tweet_fields(tweet_lines).select("handle", count_words(F.col("text"), WIDE).alias("w"))
-    matched = t.join(cohort, "handle", "left_semi")
-    totals = matched.agg(F.count(F.lit(1)).alias("t"), F.sum("w").alias("w"),
+    cohort = select_cohort(user_lines, needles).select("handle")
+    matched = tweets_per_handle(tweet_lines).join(cohort, "handle", "left_semi")
+    totals = matched.agg(F.sum("n_tweets").alias("t"), F.sum("words").alias("w"),
                          F.approx_count_distinct("handle", rsd).alias("h"))
     return totals.select(
         (F.col("t") / F.nullif(F.col("h"), F.lit(0))).alias("avg_tweets_per_user"),

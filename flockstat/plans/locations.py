@@ -128,12 +128,14 @@ def approx_distinct_tweeters_by_location(tweet_lines: DataFrame, user_lines: Dat
                                          rsd: float = 0.01) -> DataFrame:
     """Exact matched tweets and estimated distinct tweeting handles per location.
 
-    The estimate is a HyperLogLog++ sketch merged across tasks, so no task
-    holds a location's handle set; it never exceeds the tweet count.
+    Tweets are counted per handle before the join, so a handle that writes a
+    large share of all lines is one row there.  The estimate is a HyperLogLog++
+    sketch merged across tasks, so no task holds a location's handle set; it
+    never exceeds the tweet count.
     """
-    t = _tweet_handles(tweet_lines)
+    t = _tweet_handles(tweet_lines).groupBy("handle").agg(F.count(F.lit(1)).alias("n"))
     joined = t.join(profile_locations(user_lines).select("handle", "location"), "handle")
-    agg = joined.groupBy("location").agg(F.count(F.lit(1)).alias("n_tweets"),
+    agg = joined.groupBy("location").agg(F.sum("n").cast("bigint").alias("n_tweets"),
                                          F.approx_count_distinct("handle", rsd).alias("_u"))
     return agg.select("location", "n_tweets",
                       F.least(F.col("_u"), F.col("n_tweets")).cast("bigint").alias("n_users_approx"))

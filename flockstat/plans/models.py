@@ -9,7 +9,7 @@ it.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer,
                                 VectorAssembler)
 from pyspark.ml.functions import vector_to_array
@@ -17,15 +17,20 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flockstat.functions.fields import parse_int32
 from flockstat.functions.html import unescape_html
 from flockstat.functions.text import LETTERS, count_words
-from flockstat.plans.common import POSTS, TWEETS, USERS, profile_locations, ranked_tweets, tables
+from flockstat.plans.common import POSTS, TWEETS, USERS, profile_locations, tables
 from flockstat.plans.posts import TYPE_LABELS
 from flockstat.sources.posts import post_fields
 from flockstat.sources.tweets import tweet_fields
 
 #: One in ``HOLDOUT_BUCKETS`` keys is held out for evaluation.
 HOLDOUT_BUCKETS = 5
+#: Different hashes that stand for words in a handle's list.
+WORD_HASHES = 1 << 18
+#: Label of the regions that are too rare to be told apart.
+OTHER_REGION = "other"
 
 
 def split_of(key: str) -> F.Column:
@@ -79,15 +84,20 @@ def favs_predictor(tweet_lines: DataFrame, user_lines: DataFrame) -> DataFrame:
 
     Linear regression on ``log(1 + favs)`` over the text's shape (length,
     words, mentions, tags, links), the author's tweet count and a hashed
-    location.  One row per rankable tweet: line_no, handle, favs, split,
-    predicted favourites.
+    location.  The L1 penalty drops features that tell nothing, down to the
+    mean alone.  One row per tweet with a handle and a text: line_no, handle,
+    favs (null when unreadable or negative), split (``train``, ``test``, or
+    ``unknown`` without favs), predicted favourites.
     """
-    t = ranked_tweets(tweet_lines).where(F.col("favs") >= 0)
-    text = tweet_fields(tweet_lines, "line_no").select("line_no", "text")
+    t = tweet_fields(tweet_lines, "line_no").where(
+        (F.col("handle") != "") & (F.col("text") != "")
+        & (F.lower("handle") != "handle") & (F.col("text") != "Tweet"))
+    favs = parse_int32(F.col("favs_raw"))
+    t = t.withColumn("favs", F.when(favs >= 0, favs))
     activity = tweet_fields(tweet_lines).groupBy("handle").agg(
         F.count(F.lit(1)).alias("author_tweets"))
     loc = profile_locations(user_lines).select("handle", "location")
-    rows = (t.join(text, "line_no").join(activity, "handle", "left").join(loc, "handle", "left")
+    rows = (t.join(activity, "handle", "left").join(loc, "handle", "left")
             .select("line_no", "handle", "favs",
                     F.log1p(F.length("text")).alias("log_len"),
                     F.log1p(count_words(F.col("text"), LETTERS)).alias("log_words"),
@@ -98,13 +108,14 @@ def favs_predictor(tweet_lines: DataFrame, user_lines: DataFrame) -> DataFrame:
                     F.array(F.concat(F.lit("loc="), F.coalesce("location", F.lit("?"))))
                     .alias("loc_token"),
                     F.log1p(F.col("favs").cast("double")).alias("y"),
-                    split_of("line_no").alias("split")))
+                    F.when(F.col("favs").isNull(), F.lit("unknown"))
+                    .otherwise(split_of("line_no")).alias("split")))
     pipeline = Pipeline(stages=[
         HashingTF(inputCol="loc_token", outputCol="loc_vec", numFeatures=1 << 8),
         VectorAssembler(inputCols=["log_len", "log_words", "mentions", "tags", "links",
                                    "log_author", "loc_vec"], outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="y", maxIter=50, regParam=0.1,
-                         elasticNetParam=0.0),
+        LinearRegression(featuresCol="features", labelCol="y", maxIter=50, regParam=0.05,
+                         elasticNetParam=1.0),
     ])
     model = pipeline.fit(rows.where(F.col("split") == "train"))
     return model.transform(rows).select(
@@ -119,25 +130,26 @@ def region_of(location: F.Column) -> F.Column:
 
 
 def user_location_inference(tweet_lines: DataFrame, user_lines: DataFrame,
-                            features: int = 1 << 14) -> DataFrame:
+                            features: int = 1 << 12, regions: int = 50) -> DataFrame:
     """Infer the region of tweeting handles without a usable profile location
     from the words they tweet.
 
-    Each handle's distinct words are hashed into binary features (the list is
-    bounded by the vocabulary however much a handle writes), a naive Bayes
-    model is fit on handles whose first usable profile location has a
-    region, and every tweeting handle gets a prediction.  The label is the region (the slug's
-    last part, such as ``GA`` or ``TX``) rather than the town: towns hold too
-    few users to learn from, and the model's size (regions x hashed
-    features) stays fixed as the data grows.  One row per tweeting handle:
-    handle, known region (null when none), split (``train``, ``test`` or
-    ``unknown``), inferred region and its probability.
+    The region is the location slug's last part, such as ``GA`` or ``TX``: towns
+    hold too few users to learn from.  The model tells the ``regions`` most
+    common ones apart and calls every other :data:`OTHER_REGION`, so its size
+    stays the same as the data grow.  It is a logistic regression over hashed
+    words; the L1 penalty drops words that tell nothing, down to the share of
+    each region alone.  It learns from handles whose first usable profile
+    location has a region.  One row per tweeting handle: handle, known region
+    (null when none), split (``train``, ``test`` or ``unknown``), inferred
+    region and its probability.
     """
     t = tweet_fields(tweet_lines).where(F.col("handle") != "")
-    # Distinct words per handle: the list is bounded by the vocabulary, not by
-    # how much a handle writes, and the terms are binary features.
-    per_handle = (t.select("handle", F.explode(F.regexp_extract_all(
+    # Words are hashed before they are gathered, so a handle's list has a bound
+    # however many different words it writes.
+    words = t.select("handle", F.explode(F.regexp_extract_all(
         F.lower(F.translate("text", "'", "")), F.lit("[a-z]+"), 0)).alias("w"))
+    per_handle = (words.select("handle", F.pmod(F.xxhash64("w"), F.lit(WORD_HASHES)).cast("string").alias("w"))
         .distinct().groupBy("handle").agg(F.collect_list("w").alias("words")))
     handles = t.select("handle").distinct().join(per_handle, "handle", "left").select(
         "handle", F.coalesce("words", F.array().cast("array<string>")).alias("words"))
@@ -147,10 +159,16 @@ def user_location_inference(tweet_lines: DataFrame, user_lines: DataFrame,
     rows = rows.withColumn("split", F.when(F.col("known_region").isNull(), F.lit("unknown"))
                            .otherwise(split_of("handle")))
     train = rows.where(F.col("split") == "train")
-    indexer = StringIndexer(inputCol="known_region", outputCol="y", handleInvalid="keep").fit(train)
+    common = (train.groupBy("known_region").count()
+              .orderBy(F.col("count").desc(), "known_region").limit(regions))
+    common = [r["known_region"] for r in common.collect()]
+    train = train.withColumn("known_region", F.when(F.col("known_region").isin(common), F.col("known_region"))
+                             .otherwise(F.lit(OTHER_REGION)))
+    indexer = StringIndexer(inputCol="known_region", outputCol="y", stringOrderType="frequencyDesc").fit(train)
     pipeline = Pipeline(stages=[
         HashingTF(inputCol="words", outputCol="features", numFeatures=features, binary=True),
-        NaiveBayes(featuresCol="features", labelCol="y", smoothing=1.0, modelType="multinomial"),
+        LogisticRegression(featuresCol="features", labelCol="y", family="multinomial", maxIter=30,
+                           regParam=0.05, elasticNetParam=1.0),
     ])
     model = pipeline.fit(indexer.transform(train))
     scored = model.transform(rows)

@@ -34,12 +34,14 @@ def post_type_counts(lines: DataFrame) -> DataFrame:
 def post_type_distribution(lines: DataFrame, history_types: DataFrame) -> DataFrame:
     """Rows per history type, named from ``history_types``.
 
-    Only lines with at least one attribute count.  The codes are counted
+    Only ``<row`` elements with at least one attribute count, so the XML
+    declaration and the root element don't.  The codes are counted
     first (one row per distinct code), then joined to the type table;
     adaptive execution broadcasts whichever side it measures small.  Missing
     or unmatched codes share one row with a null type.
     """
-    p = post_fields(lines).where(F.size(F.map_keys("attrs")) > 0)
+    rows = lines.where(F.col("line").rlike(r"^\s*<row"))
+    p = post_fields(rows).where(F.size(F.map_keys("attrs")) > 0)
     per_code = p.groupBy("post_history_type_id").agg(F.count(F.lit(1)).alias("n"))
     types = history_types.select(F.col("type_id").cast("int").alias("type_id"), "name",
                                  F.col("type_id").cast("string").alias("_code"))

@@ -1,7 +1,8 @@
--- Lines with at least one attribute per history type; missing or unmatched
+-- <row lines with at least one attribute per history type; missing or unmatched
 -- codes share the row with a null type.
 WITH p AS (
   SELECT regexp_extract_all(line, '[^\s=<"]+="[^"]*"') AS pairs FROM post_history_lines
+  WHERE regexp_matches(line, '^\s*<row')
 ), q AS (
   SELECT CASE WHEN len(pairs) > 0 AND suffix(pairs[len(pairs)], '=""')
               THEN pairs[1:len(pairs) - 1] ELSE pairs END AS pairs FROM p

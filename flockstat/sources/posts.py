@@ -10,8 +10,12 @@ from flockstat.functions.xml import xml_attributes
 
 
 def post_fields(lines: DataFrame, *keep: str) -> DataFrame:
-    """Add ``attrs`` and the post columns to a line table."""
-    with_attrs = lines.select(*keep, xml_attributes(F.col("line")).alias("attrs"))
+    """Add ``attrs`` and the post columns to a line table.
+
+    The map is bound by exploding a one-element array, so filters on the
+    columns don't build it again for every line.
+    """
+    with_attrs = lines.select(*keep, F.explode(F.array(xml_attributes(F.col("line")))).alias("attrs"))
     return with_attrs.select(
         *keep, "attrs",
         F.col("attrs").getItem("PostHistoryTypeId").alias("post_history_type_id"),

@@ -21,8 +21,8 @@ from flockstat.sources.posts import ingest_post_history, post_fields
 from flockstat.sources.rejects import post_rejects, tweet_rejects
 from flockstat.sources.tweets import ingest_tweets, tweet_fields
 from flockstat.streaming.source import (
-    exclusive_running_max, latest_per_key, table_stream, read_batches, run_available,
-    write_batch)
+    exclusive_running_max, latest_per_key, read_batches, read_upserted, run_available,
+    table_stream, upsert_batch, write_batch)
 
 _HOUR_MICROS = 3_600_000_000
 
@@ -92,7 +92,8 @@ def start_user_post_summary(lines: DataFrame, table: str, checkpoint: str):
     """Running per-user summary; every batch upserts the users it changed.
 
     Late lines are never dropped: the state keeps min and max, so an older
-    post still moves ``first_post``.
+    post still moves ``first_post``.  ``table`` holds one row per user: a batch
+    merges its changes with the rows that the batch before it wrote.
     """
     p = post_fields(lines).where(F.col("user_id").isNotNull() & F.col("text").isNotNull()
                                  & F.col("created_at").isNotNull())
@@ -100,16 +101,19 @@ def start_user_post_summary(lines: DataFrame, table: str, checkpoint: str):
         F.count(F.lit(1)).alias("n_posts"), F.min("created_at").alias("first_post"),
         F.max("created_at").alias("last_post"),
         F.sum(clean_text_length(F.col("text"))).alias("total_length"))
-    return _writer(agg, table, checkpoint, "update")
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        upsert_batch(changed, table, batch_id, ["user_id"])
+    return (agg.writeStream.outputMode("update").foreachBatch(write)
+            .option("checkpointLocation", checkpoint))
 
 
 def user_post_summary_result(spark: SparkSession, table: str) -> DataFrame:
     schema = ("user_id string, n_posts bigint, first_post timestamp, last_post timestamp, "
               "total_length bigint")
-    latest = latest_per_key(read_batches(spark, table, schema), ["user_id"],
-                            "n_posts", "first_post", "last_post", "total_length")
-    return latest.select("user_id", "n_posts", "first_post", "last_post",
-                         F.expr("total_length div n_posts").alias("avg_length"))
+    return read_upserted(spark, table, schema).select(
+        "user_id", "n_posts", "first_post", "last_post",
+        F.expr("total_length div n_posts").alias("avg_length"))
 
 
 # -- hourly post activity with bounded lateness ------------------------------

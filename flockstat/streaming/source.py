@@ -66,6 +66,29 @@ def latest_per_key(df: DataFrame, keys: list[str], *cols: str) -> DataFrame:
             .select(*keys, *[F.col("_v")[c].alias(c) for c in cols]))
 
 
+def upsert_batch(changed: DataFrame, table: str, batch_id: int, keys: list[str]) -> None:
+    """Write the table as it is after a micro-batch: its ``changed`` rows, and
+    every earlier row whose key they don't hold.
+
+    Two copies take turns.  A batch reads the one that the batch before it wrote
+    and overwrites the other, so a batch that was cut short can run again.
+    """
+    cols = [c for c in changed.columns if c not in keys]
+    rows = changed.withColumn("batch_id", F.lit(batch_id))
+    if batch_id > 0:
+        earlier = changed.sparkSession.read.parquet(f"{table.rstrip('/')}/copy={(batch_id - 1) % 2}")
+        rows = rows.unionByName(earlier)
+    merged = latest_per_key(rows, keys, *cols).withColumn("batch_id", F.lit(batch_id))
+    merged.write.mode("overwrite").parquet(f"{table.rstrip('/')}/copy={batch_id % 2}")
+
+
+def read_upserted(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The newest copy of a table that :func:`upsert_batch` keeps."""
+    copies = read_batches(spark, table, schema)
+    newest = copies.agg(F.max("batch_id")).first()[0]
+    return copies.where(F.col("batch_id") == newest).drop("batch_id", "copy")
+
+
 def exclusive_running_max(df: DataFrame, order_col: str, value_col: str,
                           out: str = "max_before", bucket_size: int = 1_000_000) -> DataFrame:
     """Add ``out``: the maximum of ``value_col`` over the rows with a smaller

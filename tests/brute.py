@@ -583,3 +583,56 @@ def join_year_activity(tweets, users):
             a[1] += 1
             a[2] += counts[h]
     return [(y, a[0], a[1], a[2], a[2] // a[1] if a[1] else None) for y, a in agg.items()]
+
+
+def user_activity_profile(tweets, users):
+    locs = {h: loc for h, loc, _ in user_locations(users)}
+    out = {h: [0, 0, []] for h in (first_field(r["line"]) for r in users) if h not in ("", "Handle")}
+    for r in tweets:
+        t = tweet(r["line"])
+        if t["text"] and t["handle"] in out:
+            a = out[t["handle"]]
+            a[0] += 1
+            a[1] += words(t["text"])
+            a[2] += [] if t["favs"] is None else [t["favs"]]
+    return [(h, locs.get(h), n, w, sum(f) if f else None, max(f, default=None))
+            for h, (n, w, f) in out.items()]
+
+
+def cohort_tweet_averages_by_location(tweets, users):
+    handles, n, w = defaultdict(set), Counter(), Counter()
+    for loc, r, h in _located(tweets, users):
+        handles[loc].add(h)
+        n[loc] += 1
+        w[loc] += words(tweet(r["line"])["text"], "0-9A-z")
+    return [(loc, len(handles[loc]), n[loc], n[loc] // len(handles[loc]), w[loc] // n[loc]) for loc in n]
+
+
+def top_locations_all_ties(tweets, users, k=5):
+    counts = [(loc, n) for loc, n, _ in tweet_counts_by_location(tweets, users)]
+    return sorted(counts, key=lambda r: (r[1], _cp(r[0])), reverse=True)[:k]
+
+
+def tweets_by_location_rows(tweets, users):
+    return [(loc, r["line_no"], re.sub(r"[^A-Za-z0-9, ]", "", r["line"])) for loc, r, _ in _located(tweets, users)]
+
+
+def post_type_distribution(posts, types):
+    names = {str(i): (i, name) for i, name in types}
+    n = Counter()
+    for r, a in post_rows(posts):
+        if r["line"].lstrip(JAVA_SPACE).startswith("<row") and a:
+            n[names.get(a.get("PostHistoryTypeId"), (None, None))] += 1
+    return [(*key, c) for key, c in n.items()]
+
+
+def rejection_counts(tweets, users, posts):
+    found = defaultdict(list)
+    for source, line_no, _, reason in rejected_records(tweets, users, posts):
+        found[source, reason].append(line_no)
+    return [(*key, len(nos), min(nos)) for key, nos in found.items()]
+
+
+def ingest_post_history(posts):
+    return [(r["line_no"], r["line"], sorted(a.items()), a.get("PostHistoryTypeId"), a.get("UserId"), a.get("Text"),
+             post_time(a.get("CreationDate"))) for r, a in post_rows(posts)]

@@ -12,7 +12,8 @@ from helpers import assert_same_rows, lines, rows_of
 
 from flockstat.plans import activity, cohort, favorites, locations, mentions, posts, profiles, words
 from flockstat.plans.common import tables
-from flockstat.sources.rejects import rejected_records
+from flockstat.sources.posts import ingest_post_history
+from flockstat.sources.rejects import rejected_records, rejection_counts
 from flockstat.sources.tweets import ingest_tweets
 from flockstat.sources.users import ingest_users
 
@@ -90,12 +91,32 @@ def test_cohort_tweet_averages(data):
 
 
 def test_approx_cohort_tweet_averages(data):
-    exact = brute.cohort_tweet_averages(data["t"], data["u"], True)
+    cohort_handles = set(brute.cohort_entries(data["u"]))
+    matched = [t for t in (brute.tweet(r["line"]) for r in data["t"]) if t["handle"] in cohort_handles]
     (a, w), = rows_of(cohort.approx_cohort_tweet_averages(data["tw"], data["us"]))
-    if exact[0][0] is None:
+    if not matched:
         assert a is None and w is None
     else:
-        assert a == pytest.approx(exact[0][0], rel=0.03, abs=1)
+        assert a == pytest.approx(len(matched) / len({t["handle"] for t in matched}), rel=0.02)
+        assert w == pytest.approx(sum(brute.words(t["text"], "0-9A-z") for t in matched) / len(matched))
+
+
+def test_profiles_and_locations_in_full(data):
+    tw, us, t, u = data["tw"], data["us"], data["t"], data["u"]
+    assert_same_rows(rows_of(activity.user_activity_profile(tw, us)), brute.user_activity_profile(t, u))
+    assert_same_rows(rows_of(cohort.cohort_tweet_averages_by_location(tw, us)),
+                     brute.cohort_tweet_averages_by_location(t, u))
+    assert_same_rows(rows_of(locations.top_locations(locations.location_counts(tw, us), ties="rows")),
+                     brute.top_locations_all_ties(t, u))
+    assert_same_rows(rows_of(locations.matched_tweet_rows(tw, us)), brute.tweets_by_location_rows(t, u))
+
+
+def test_post_types_and_ingest(data, spark):
+    (types,) = tables(spark, data["root"], "history_types")
+    assert_same_rows(rows_of(posts.post_type_distribution(data["po"], types)),
+                     brute.post_type_distribution(data["p"], rows_of(types.select("type_id", "name"))))
+    got = [(r.line_no, r.line, sorted(r.attrs.items()), *r[3:]) for r in ingest_post_history(data["po"]).collect()]
+    assert_same_rows(got, brute.ingest_post_history(data["p"]))
 
 
 def test_split_users_by_activity(data):
@@ -163,6 +184,8 @@ def test_post_queries(data):
 def test_rejected_records(data):
     assert_same_rows(rows_of(rejected_records(data["tw"], data["us"], data["po"])),
                      brute.rejected_records(data["t"], data["u"], data["p"]))
+    assert_same_rows(rows_of(rejection_counts(rejected_records(data["tw"], data["us"], data["po"]))),
+                     brute.rejection_counts(data["t"], data["u"], data["p"]))
 
 
 def test_activity_extras(data):

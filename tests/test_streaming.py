@@ -101,12 +101,9 @@ def test_running_counts(spark, src):
     out = stream_twice(spark, "tweet_lines", lambda s, o: jobs.start_tweet_counts_by_handle(
         s, f"{o}/r", f"{o}/c"))
     got = rows_of(jobs.tweet_counts_by_handle_result(spark, f"{out}/r"))
-    split = {r[0]: r for r in rows_of(activity.split_users_by_activity(src["tw"], src["us"]))}
-    for handle, n, bucket in got:
-        if handle in split:
-            assert split[handle][2] == n and split[handle][3] == bucket
-        else:
-            assert bucket is None or handle not in split
+    split = [(r[0], *r[2:]) for r in rows_of(activity.split_users_by_activity(src["tw"], src["us"])) if r[2] > 0]
+    assert_same_rows([r for r in got if r[1] != 10], split)
+    assert all(bucket is None for _, n, bucket in got if n == 10)
 
 
 def test_user_post_summary(spark, src):
@@ -114,6 +111,10 @@ def test_user_post_summary(spark, src):
         s, f"{o}/r", f"{o}/c"))
     assert_same_rows(rows_of(jobs.user_post_summary_result(spark, f"{out}/r")),
                      rows_of(posts.user_post_summary(src["po"])))
+    # The newest copy on disk has one row for each user.
+    table = spark.read.parquet(f"{out}/r")
+    newest = table.where(F.col("batch_id") == table.agg(F.max("batch_id")).first()[0])
+    assert newest.count() == newest.select("user_id").distinct().count() > 0
 
 
 def hourly_brute(post_lines, days=30):
@@ -148,7 +149,7 @@ def test_windowed_post_counts(spark, src):
     assert set(final) == closed
 
 
-def test_windowed_lateness():
+def test_windowed_lateness(spark, tmp_path):
     # Made-up dump lines: the third arrives 40 days late and is not counted.
     made_up = [
         {"line_no": 1, "line": '<row Id="1" CreationDate="2021-03-01T10:00:00.000" UserId="1" />'},
@@ -156,8 +157,11 @@ def test_windowed_lateness():
         {"line_no": 3, "line": '<row Id="3" CreationDate="2021-02-08T10:00:00.000" UserId="3" />'},
         {"line_no": 4, "line": '<row Id="4" CreationDate="2021-02-25T10:30:00.000" UserId="3" />'},
     ]
-    got = hourly_brute(made_up)
-    assert sorted(r[0].day for r in got) == [1, 20, 25]
+    rows = [(r["line_no"], "made_up.xml", r["line"]) for r in made_up]
+    spark.createDataFrame(rows, "line_no long, file string, line string").coalesce(1).write.parquet(str(tmp_path / "in"))
+    run_available(jobs.start_windowed_post_counts(line_stream(spark, str(tmp_path / "in")), str(tmp_path / "r"), str(tmp_path / "c")))
+    got = rows_of(jobs.windowed_post_counts_result(spark, str(tmp_path / "r")))
+    assert sorted((r[0].day, r[0].hour, r[2]) for r in got) == [(1, 10, 1), (20, 10, 1), (25, 10, 1)]
 
 
 def test_profile_merge(spark, src):
