@@ -16,11 +16,19 @@ from flockstat.session import store
 from flockstat.sources.tables import read_table
 
 
+def with_plain_names(docs: DataFrame) -> DataFrame:
+    """``docs`` with names that can't clash with what a stage adds, for all
+    columns that no stage reads.  ``toDF(*docs.columns)`` gives them back."""
+    return docs.toDF(*[c if c in ("doc_id", "text", "source", "lang") else f"other_{k}"
+                       for k, c in enumerate(docs.columns)])
+
+
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents in a language; those without a letter to tell it by go."""
     model = language_id.train(docs)
-    found = language_id.identify_language(docs, model, docs.columns)
-    return found.where(F.col("lang_pred") != language_id.UNKNOWN).select(docs.columns)
+    plain = with_plain_names(docs)
+    found = language_id.identify_language(plain, model, plain.columns)
+    return found.where(F.col("lang_pred") != language_id.UNKNOWN).select(plain.columns).toDF(*docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -44,12 +52,14 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> Data
     """One document of each group of near-duplicates."""
     groups = shingle_join.near_duplicates(docs)
     kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    return (with_plain_names(docs).join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+            .toDF(*docs.columns))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents as often as the mix takes them."""
-    return source_mixing.repeated_documents(source_mixing.mix_sources(docs))
+    mixed = source_mixing.mix_sources(with_plain_names(docs))
+    return source_mixing.repeated_documents(mixed).toDF(*docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

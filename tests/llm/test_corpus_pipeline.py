@@ -1,5 +1,6 @@
 """The corpus stages on small tables made up here."""
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -24,3 +25,25 @@ def test_stages_end_in_tokens_of_distinct_documents(spark, tmp_path):
     spark.createDataFrame(rows, DOCS).write.parquet(str(tmp_path / "documents.parquet"))
     out = corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", F.col("n_tokens") > 0).distinct().collect()
     assert {r[0] for r in out} <= set(range(40)) and len(out) > 20 and all(r[1] for r in out)
+
+
+#: Names that stages use for what they add.
+CLASHING = ["lang_pred", "score", "_known", "kept", "kept_id", "component_id", "size", "target", "taken", "doc", "copy",
+            "own_id", "text_sha256", "n_tokens", "ids", "a.b"]
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_stages_leave_other_columns_alone(spark, name, stage):
+    # Made-up texts, with nulls, a copy and columns named like those that stages add.
+    texts = [(i, " ".join(f"word{i}x{k}" for k in range(9)), "en", "ab"[i % 2]) for i in range(12)]
+    texts += [(20, texts[0][1], None, None), (21, None, None, None), (22, "", "en", "a")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string, source string")
+    docs = docs.select("*", *[F.concat(F.lit(c), "doc_id").alias(c) for c in CLASHING])
+    out = stage(spark, docs, "")
+    if name == "token_ids":
+        assert out.columns == ["doc_id", "ids", "text", "n_tokens"] and out.count() == len(texts)
+    else:
+        rows = out.collect()
+        assert out.schema.names == docs.schema.names and len(rows) >= 9
+        assert all(r[c] == f"{c}{r.doc_id}" for r in rows for c in CLASHING)
+    assert stage(spark, docs.limit(0), "").count() == 0
