@@ -28,7 +28,8 @@ def table_stream(spark: SparkSession, root: str, name: str,
     reader = spark.readStream.schema(LINE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    # As a pattern, the path may name a file; a plain path has to be a folder.
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parque[t]")
 
 
 def run_available(writer) -> None:

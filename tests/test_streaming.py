@@ -117,6 +117,25 @@ def test_user_post_summary(spark, src):
     assert newest.count() == newest.select("user_id").distinct().count() > 0
 
 
+@pytest.mark.parametrize("parts", [0, 3])
+def test_jobs_read_a_table_of_one_file_or_several(spark, src, tmp_path, parts):
+    root = str(data_dir() / ROOT)
+    if parts:
+        root = str(tmp_path)
+        for name, table in (("tweet_lines", src["tw"]), ("post_history_lines", src["po"])):
+            table.repartition(parts).write.parquet(f"{root}/{name}.parquet")
+    for job, expected in [
+            (jobs.run_streaming_word_match_count, words.word_match_count(src["tw"], "go")),
+            (jobs.run_streaming_post_type_counts, posts.post_type_counts(src["po"])),
+            (jobs.run_streaming_user_post_summary, posts.user_post_summary(src["po"])),
+            (jobs.run_incremental_tweet_ingest, ingest_tweets(src["tw"]))]:
+        assert_same_rows(rows_of(job(spark, root)), rows_of(expected))
+    assert jobs.run_incremental_post_ingest(spark, root).count() == len(src["p"])
+    assert jobs.run_streaming_tweet_counts_by_handle(spark, root).count() > 0
+    if not parts:  # Which lines are late depends on their order.
+        assert_same_rows(rows_of(jobs.run_windowed_post_counts(spark, root)), hourly_brute(src["p"]))
+
+
 def hourly_brute(post_lines, days=30):
     rows = sorted(post_lines, key=lambda r: r["line_no"])
     best = None
