@@ -123,19 +123,40 @@ def _best(lists: DataFrame, k: int) -> DataFrame:
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).drop("rank"))
 
 
+def _reached(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every row and column of ``linked`` the first row that links lead to; -1 without a link."""
+    of_row, of_column = (np.full(n, -1) for n in linked.shape)
+    columns_first = np.ascontiguousarray(linked.T)
+    for first in np.flatnonzero(linked.any(axis=1)):
+        rows = np.array([first] if of_row[first] < 0 else [], int)
+        while len(rows):
+            of_row[rows] = first
+            columns = np.flatnonzero(linked[rows].any(axis=0) & (of_column < 0))
+            of_column[columns] = first
+            rows = np.flatnonzero(columns_first[columns].any(axis=0) & (of_row < 0))
+    return of_row, of_column
+
+
 def _tile(threshold: float, schema: pa.Schema):
-    """Per vector of a tile, how many of the other side link with it, and one of them."""
+    """Per vector of a tile, how many of the other side link with it, and a
+    partner; the partners hold together all that the tile's links do."""
     def run(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("node")
         side = tile["row"].to_numpy()
         rows, others = (tile.filter(pa.array(s)) for s in (side, ~side))
-        names = others["node"].to_numpy()
-        linked = _matrix(rows["vector"]) @ _matrix(others["vector"]).T >= threshold
-        linked &= rows["node"].to_numpy()[:, None] != names[None, :]
-        # The smallest partner joins a group in fewer rounds than any other.
-        order = np.argsort(names)
-        first = names[order[linked[:, order].argmax(axis=1)]]
-        some = linked.any(axis=1)
-        return pa.table([rows["node"].filter(pa.array(some)), linked.sum(axis=1)[some], first[some]], schema=schema)
+        x, alone = _matrix(rows["vector"]) if len(rows) else None, tile["at"][0] == tile["to"][0]
+        if x is None or not (alone or len(others)):
+            return schema.empty_table()
+        linked = x @ (x if alone else _matrix(others["vector"])).T >= threshold
+        if alone:
+            np.fill_diagonal(linked, False)
+        names, out = rows["node"], []
+        for part, links, first in zip((rows, rows if alone else others), (linked.sum(axis=1), linked.sum(axis=0)), _reached(linked)):
+            some = first >= 0
+            # Within one side rows and columns are the same vectors, counted once.
+            counted = links[some] * (not (alone and out))
+            out.append(pa.table([part["node"].filter(pa.array(some)), counted, names.take(pa.array(first[some]))], schema=schema))
+        return pa.concat_tables(out)
     return run
 
 
@@ -143,10 +164,11 @@ def _group_links(nodes: DataFrame, groups: DataFrame, threshold: float) -> DataF
     """node, links and partner for every vector and tile of its group."""
     kind, name = nodes.schema["node"].dataType.simpleString(), nodes.select("node").limit(0).toArrow().schema.field("node").type
     tiles = groups.groupBy("component").agg(F.ceil(F.count("*") / CELL).cast("long").alias("tiles"))
-    rows = nodes.join(groups, "node").join(tiles, "component").withColumn("at", F.pmod(F.xxhash64("node"), "tiles"))
-    every = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    sides = rows.select("component", "at", every.alias("to"), "node", "vector", F.lit(True).alias("row")).unionByName(
-        rows.select("component", every.alias("at"), F.col("at").alias("to"), "node", "vector", F.lit(False).alias("row")))
+    rows = nodes.join(groups, "node").join(tiles, "component").withColumn("own", F.pmod(F.xxhash64("node"), "tiles"))
+    # Two parts of a group meet once, in the tile named by the lower and the higher.
+    sides = rows.withColumn("met", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
+        "component", F.least("own", "met").alias("at"), F.greatest("own", "met").alias("to"), "node", "vector",
+        (F.col("own") <= F.col("met")).alias("row"))
     return sides.groupBy("component", "at", "to").applyInArrow(
         _tile(threshold, pa.schema([("node", name), ("links", pa.int64()), ("partner", name)])),
         f"node {kind}, links long, partner {kind}")
