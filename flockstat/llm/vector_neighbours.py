@@ -4,9 +4,10 @@ A graph of each vector's nearest neighbours starts from cells of random
 projections and is refined by joining it with itself: neighbours of neighbours
 are compared, and a list keeps the best.  It has settled when a round changes
 next to nothing.  Neighbours that pass the threshold hang together in groups.
-In a dense group every list is saturated, all its entries passing, so lists are
-then enlarged to the whole group, whose vectors are compared tile by tile in
-double precision.  An audit compares a sample of vectors with all others; while
+In a dense group lists are saturated, all their entries passing, and may hide
+links to other groups.  Such lists get as many places again for neighbours
+outside the group, until no list is full of links that join groups.  Within a
+group all vectors are compared tile by tile in double precision.  An audit compares a sample of vectors with all others; while
 it finds too many links across groups, the graph is refined from further cells.
 """
 
@@ -54,9 +55,11 @@ def unit_vectors(vectors: DataFrame) -> DataFrame:
 
 def _cells(nodes: DataFrame, seed: int) -> DataFrame:
     """``nodes`` with the cell each falls in: vectors of one label and length on
-    the same side of random planes, more planes for larger labels."""
+    the same side of random planes, more planes for larger labels and none for
+    those that fit in a cell."""
     sizes = nodes.groupBy("label", F.length("vector").alias("length")).count().select(
-        F.col("label").alias("_label"), "length", F.ceil(F.log2(F.col("count") / CELL + 1)).cast("int").alias("planes"))
+        F.col("label").alias("_label"), "length",
+        F.when(F.col("count") <= CELL, 0).otherwise(F.ceil(F.log2(F.col("count") / CELL + 1))).cast("int").alias("planes"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -65,13 +68,13 @@ def _cells(nodes: DataFrame, seed: int) -> DataFrame:
                 x = np.frombuffer(vector, np.float64)
                 normals = np.random.default_rng(seed).standard_normal((planes, len(x)))
                 sides.append(int("1" + "".join("01"[int(s)] for s in normals @ x > 0), 2))
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("node", "label", "vector")), pa.array(sides, pa.int64())],
-                                             ["node", "label", "vector", "side"])
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("node", "component", "label", "vector")), pa.array(sides, pa.int64())],
+                                             ["node", "component", "label", "vector", "side"])
 
     kinds = {c: nodes.schema[c].dataType.simpleString() for c in ("node", "label")}
     placed = (nodes.join(sizes, (F.col("label") == F.col("_label")) & (F.length("vector") == F.col("length")))
-              .select("node", "label", "vector", "planes")
-              .mapInArrow(run, f"node {kinds['node']}, label {kinds['label']}, vector binary, side long"))
+              .select("node", "component", "label", "vector", "planes")
+              .mapInArrow(run, f"node {kinds['node']}, component {kinds['node']}, label {kinds['label']}, vector binary, side long"))
     placed, _ = store(placed.withColumn("length", F.length("vector")), "cells")
     full = placed.groupBy("label", "length", "side").agg(F.ceil(F.count("*") / CELL).cast("long").alias("chunks"))
     return placed.join(full, ["label", "length", "side"]).withColumn(
@@ -83,21 +86,24 @@ def _best_in_cell(k: int, schema: pa.Schema):
         x, names = _matrix(cell["vector"], np.float32), cell["node"].to_numpy()
         if len(x) < 2:
             return schema.empty_table()
-        near = x @ x.T
-        np.fill_diagonal(near, -2)
+        near, group = x @ x.T, np.unique(cell["component"].to_numpy(), return_inverse=True)[1]
+        near[group[:, None] == group] = -2
         best = np.argpartition(-near, min(k, len(x) - 1) - 1, axis=1)[:, :min(k, len(x) - 1)]
-        return pa.table([np.repeat(names, best.shape[1]), names[best].ravel(),
-                         np.take_along_axis(near, best, 1).ravel().astype(float)], schema=schema)
+        near = np.take_along_axis(near, best, 1).ravel().astype(float)
+        outside = near > -1.5
+        return pa.table([np.repeat(names, best.shape[1])[outside], names[best].ravel()[outside], near[outside]], schema=schema)
     return run
 
 
 def _neighbours_of_neighbours(schema: pa.Schema):
     """Pairs that meet at a hub and would enter a list: one is in the hub's list,
-    the other there too or listing the hub, and one of the two is new."""
+    the other there too or listing the hub, one of the two is new, and they are
+    of different components."""
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("hub")
         x, names = _matrix(table["vector"], np.float32), table["member"].to_numpy()
         hubs, floor = table["hub"].to_numpy(), table["floor"].to_numpy()
+        group = np.unique(table["component"].to_numpy(), return_inverse=True)[1]
         own, fresh = (table[c].to_numpy() for c in ("own", "fresh"))
         starts = np.searchsorted(hubs, hubs, side="left")
         sizes, out = np.searchsorted(hubs, hubs, side="right") - starts, []
@@ -106,7 +112,7 @@ def _neighbours_of_neighbours(schema: pa.Schema):
         for part in np.split(listed, np.searchsorted(load, np.arange(PAIRS, load[-1] if len(load) else 0, PAIRS))):
             a = np.repeat(part, sizes[part])
             b = np.arange(len(a)) - np.repeat(np.cumsum(sizes[part]) - sizes[part], sizes[part]) + starts[a]
-            keep = (names[a] != names[b]) & (fresh[a] | fresh[b])
+            keep = (group[a] != group[b]) & (fresh[a] | fresh[b])
             a, b = a[keep], b[keep]
             near = np.einsum("ij,ij->i", x[a], x[b])
             for p, q in ((a, b), (b, a)):
@@ -123,6 +129,36 @@ def _best(lists: DataFrame, k: int) -> DataFrame:
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).drop("rank"))
 
 
+def _nearest_outside(nodes: DataFrame, within: DataFrame | None, lists: DataFrame | None, k: int,
+                     settled: float, seed: int) -> DataFrame:
+    """The ``k`` nearest neighbours of ``nodes`` (node, component, label, vector)
+    outside their components: node, other, near and fresh.
+
+    ``lists`` has those known so far.  Neighbours ``within`` components only
+    lead the way.
+    """
+    kind, name = nodes.schema["node"].dataType.simpleString(), nodes.select("node").limit(0).toArrow().schema.field("node").type
+    schema, ddl = pa.schema([("node", name), ("other", name), ("near", pa.float64())]), f"node {kind}, other {kind}, near double"
+    count = nodes.count()
+    for turn in range(2):
+        found = _cells(nodes, seed + turn).groupBy("label", "length", "side", "chunk").applyInArrow(
+            _best_in_cell(k, schema), ddl).withColumn("fresh", F.lit(True))
+        lists, _ = store(_best(found if lists is None else lists.unionByName(found), k), "neighbours")
+    while lists.where("fresh").count() > settled * k * count:
+        floors = lists.groupBy("node").agg(F.when(F.count("*") >= k, F.min("near")).otherwise(-2.0).alias("floor"))
+        every = lists if within is None else lists.unionByName(within)
+        pairs = every.select(F.col("node").alias("hub"), F.col("other").alias("member"), F.lit(True).alias("own"), "fresh").unionByName(
+            every.select(F.col("other").alias("hub"), F.col("node").alias("member"), F.lit(False).alias("own"), "fresh"))
+        pairs = pairs.groupBy("hub", "member").agg(F.max("own").alias("own"), F.max("fresh").alias("fresh"))
+        members = (nodes.select("node", "component", "vector").join(floors, "node", "left").fillna(-2.0, ["floor"])
+                   .withColumnRenamed("node", "member"))
+        found = (pairs.join(members, "member").groupBy(F.pmod(F.xxhash64("hub"), F.lit(count // CELL + 1)))
+                 .applyInArrow(_neighbours_of_neighbours(schema), ddl))
+        old = lists.withColumn("fresh", F.lit(False))
+        lists, _ = store(_best(old.unionByName(found.withColumn("fresh", F.lit(True))), k), "neighbours")
+    return lists.withColumn("fresh", F.lit(False))
+
+
 def _reached(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For every row and column of ``linked`` the first row that links lead to; -1 without a link."""
     of_row, of_column = (np.full(n, -1) for n in linked.shape)
@@ -226,30 +262,25 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98, k: int = 8, recall
     equal = nodes.groupBy("label", "vector").agg(F.min("node").alias("head"))
     copies, _ = store(nodes.join(equal, ["label", "vector"]).select("node", "head"), "equal-vectors")
     single, _ = store(equal.select(F.col("head").alias("node"), "label", "vector"), "distinct-vectors")
-    count = single.count()
-    kind, name = nodes.schema["node"].dataType.simpleString(), nodes.select("node").limit(0).toArrow().schema.field("node").type
-    schema, ddl = pa.schema([("node", name), ("other", name), ("near", pa.float64())]), f"node {kind}, other {kind}, near double"
-    lists, seed = None, 0
+    searched, within, lists, seed = single.withColumn("component", F.col("node")), None, None, 0
     while True:
-        for _ in range(2):
-            found = _cells(single, seed).groupBy("label", "length", "side", "chunk").applyInArrow(
-                _best_in_cell(k, schema), ddl).withColumn("fresh", F.lit(True))
-            lists, _ = store(_best(found if lists is None else lists.unionByName(found), k), "neighbours")
-            seed += 1
-        while lists.where("fresh").count() > settled * k * count:
-            floors = lists.groupBy("node").agg(F.when(F.count("*") >= k, F.min("near")).otherwise(-2.0).alias("floor"))
-            pairs = lists.select(F.col("node").alias("hub"), F.col("other").alias("member"), F.lit(True).alias("own"), "fresh").unionByName(
-                lists.select(F.col("other").alias("hub"), F.col("node").alias("member"), F.lit(False).alias("own"), "fresh"))
-            pairs = pairs.groupBy("hub", "member").agg(F.max("own").alias("own"), F.max("fresh").alias("fresh"))
-            members = single.select("node", "vector").join(floors, "node").withColumnRenamed("node", "member")
-            found = (pairs.join(members, "member").groupBy(F.pmod(F.xxhash64("hub"), F.lit(count // CELL + 1)))
-                     .applyInArrow(_neighbours_of_neighbours(schema), ddl))
-            old = lists.withColumn("fresh", F.lit(False))
-            lists, _ = store(_best(old.unionByName(found.withColumn("fresh", F.lit(True))), k), "neighbours")
-        close = lists.where(F.col("near") >= threshold - SLACK).select(F.col("node").alias("src"), F.col("other").alias("dst"))
+        lists, seed = _nearest_outside(searched, within, lists, k, settled, seed), seed + 2
+        full = lists.groupBy("node").agg(F.count("*").alias("n"), F.min("near").alias("last")).where(
+            (F.col("n") >= k) & (F.col("last") >= threshold - SLACK))
+        every = lists if within is None else lists.unionByName(within)
+        close = every.where(F.col("near") >= threshold - SLACK).select(F.col("node").alias("src"), F.col("other").alias("dst"))
         groups = connected_components(close.unionByName(copies.select(F.col("node").alias("src"), F.col("head").alias("dst"))))
-        if _audit(nodes, groups, threshold, sample) >= recall:
-            break
+        placed, _ = store(single.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "placed")
+        # Two vectors whose link is in neither list have both lists full.
+        searched, _ = store(placed.join(full, "node", "left_semi"), "saturated")
+        if searched.isEmpty():
+            if _audit(nodes, groups, threshold, sample) >= recall:
+                break
+            searched = placed
+        one, two = (placed.select(F.col("node").alias(n), F.col("component").alias(c)) for n, c in (("node", "c1"), ("other", "c2")))
+        every, _ = store(every.join(one, "node").join(two, "other").select(
+            "node", "other", "near", "fresh", (F.col("c1") == F.col("c2")).alias("same")), "known-neighbours")
+        within, lists = every.where("same").drop("same"), every.where("not same").drop("same")
     links, _ = store(_group_links(nodes, groups, threshold), "vector-links")
     final = connected_components(links.select(F.col("node").alias("src"), F.col("partner").alias("dst")).unionByName(
         copies.select(F.col("node").alias("src"), F.col("head").alias("dst"))))
