@@ -210,19 +210,24 @@ def _group_links(nodes: DataFrame, groups: DataFrame, threshold: float) -> DataF
         f"node {kind}, links long, partner {kind}")
 
 
-def _audit(nodes: DataFrame, groups: DataFrame, threshold: float, sample: int) -> float:
-    """Share of the links of ``sample`` vectors, against all vectors, that lie within groups."""
-    chosen = nodes.orderBy(F.xxhash64("node", F.lit(7))).limit(sample).collect()
-    if not chosen:
-        return 1.0
+def _audit(nodes: DataFrame, few: int, sample: int, threshold: float, seed: int) -> tuple[float, DataFrame]:
+    """How much of their links vectors have within their component, and links that lead out.
+
+    ``nodes`` (node, component, label, vector, full) are distinct vectors.  Of
+    those with full lists and of the others, up to ``sample`` each are compared
+    with all.  The share of links found is averaged over vectors, apart for
+    those with at most ``few`` links and for those with more; the lower counts.
+    """
+    order = F.xxhash64("node", F.lit(seed))
+    chosen = [row for full in (True, False) for row in nodes.where(F.col("full") == full).orderBy(order).limit(sample).collect()]
     queries: dict[tuple, list] = {}
     for row in chosen:
         queries.setdefault((row.label, len(row.vector)), []).append(row)
     kind, name = nodes.schema["node"].dataType.simpleString(), nodes.select("node").limit(0).toArrow().schema.field("node").type
+    schema = pa.schema([("src", name), ("dst", name), ("links", pa.int64()), ("found", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
             by_label: dict[tuple, list[int]] = {}
             for k, (label, vector) in enumerate(zip(batch["label"].to_pylist(), batch["vector"].to_pylist())):
                 by_label.setdefault((label, len(vector)), []).append(k)
@@ -231,16 +236,21 @@ def _audit(nodes: DataFrame, groups: DataFrame, threshold: float, sample: int) -
                 if asked:
                     some = batch.take(pa.array(places))
                     x = np.frombuffer(b"".join([r.vector for r in asked]), np.float64).reshape(len(asked), -1)
-                    names = some["node"].to_pylist()
-                    found += [(asked[i].node, names[j]) for i, j in zip(*np.nonzero(x @ _matrix(some["vector"]).T >= threshold))
-                              if asked[i].node != names[j]]
-            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], name) for i in (0, 1)], ["asked", "other"])
-
-    pairs = nodes.select("node", "label", "vector").mapInArrow(run, f"asked {kind}, other {kind}")
-    one, two = (groups.select(F.col("node").alias(n), F.col("component").alias(c)) for n, c in (("asked", "c1"), ("other", "c2")))
-    same: Column = F.coalesce(F.col("c1") == F.col("c2"), F.lit(False))
-    return pairs.join(one, "asked", "left").join(two, "other", "left").agg(F.avg(same.cast("int"))).first()[0] or (
-        1.0 if pairs.isEmpty() else 0.0)
+                    names, groups = some["node"].to_numpy(zero_copy_only=False), some["component"].to_numpy(zero_copy_only=False)
+                    linked = x @ _matrix(some["vector"]).T >= threshold
+                    linked &= np.array([r.node for r in asked])[:, None] != names
+                    missed = linked & (np.array([r.component for r in asked])[:, None] != groups)
+                    links, lost = linked.sum(axis=1), missed.sum(axis=1)
+                    rows = [(asked[i].node, names[missed[i].argmax()] if lost[i] else None, links[i], links[i] - lost[i])
+                            for i in np.flatnonzero(links)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)] if rows else
+                                                     [pa.array([], f.type) for f in schema], schema=schema)
+
+    seen, _ = store(nodes.select("node", "component", "label", "vector").mapInArrow(
+        run, f"src {kind}, dst {kind}, links long, found long"), "audit")
+    shares = (seen.groupBy("src").agg(F.sum("links").alias("links"), F.sum("found").alias("found"))
+              .groupBy(F.col("links") <= few).agg(F.avg(F.col("found") / F.col("links")).alias("share")))
+    return min((row.share for row in shares.collect()), default=1.0), seen.where("dst is not null").select("src", "dst")
 
 
 def near_vectors(vectors: DataFrame, threshold: float = 0.98, k: int = 8, recall: float = 0.99,
@@ -253,15 +263,18 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98, k: int = 8, recall
 
     Vectors link with nothing if they or their label are null, if they are
     zero or if a component is null or not finite; lengths must agree too.  Rows
-    that repeat a vec_id count as one vector.  No link is below the threshold;
-    of all links, a share of ``recall`` is found, as the audit of ``sample``
-    vectors measures.
+    that repeat a vec_id count as one vector.  No link is below the threshold.
+    Of its links a vector has a share of ``recall`` on average, as the audit of
+    up to ``sample`` vectors in dense groups and as many others measures, both
+    for vectors with few links and for those with many.
     """
     nodes, _ = store(unit_vectors(vectors).dropDuplicates(["node"]), "vectors")
     # Equal vectors are one in the search, so that they can't fill all lists.
     equal = nodes.groupBy("label", "vector").agg(F.min("node").alias("head"))
     copies, _ = store(nodes.join(equal, ["label", "vector"]).select("node", "head"), "equal-vectors")
     single, _ = store(equal.select(F.col("head").alias("node"), "label", "vector"), "distinct-vectors")
+    same = copies.select(F.col("node").alias("src"), F.col("head").alias("dst"))
+    missed, saturated = same.limit(0), single.select("node").limit(0)
     searched, within, lists, seed = single.withColumn("component", F.col("node")), None, None, 0
     while True:
         lists, seed = _nearest_outside(searched, within, lists, k, settled, seed), seed + 2
@@ -269,12 +282,17 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98, k: int = 8, recall
             (F.col("n") >= k) & (F.col("last") >= threshold - SLACK))
         every = lists if within is None else lists.unionByName(within)
         close = every.where(F.col("near") >= threshold - SLACK).select(F.col("node").alias("src"), F.col("other").alias("dst"))
-        groups = connected_components(close.unionByName(copies.select(F.col("node").alias("src"), F.col("head").alias("dst"))))
+        groups = connected_components(close.unionByName(same).unionByName(missed))
         placed, _ = store(single.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "placed")
         # Two vectors whose link is in neither list have both lists full.
         searched, _ = store(placed.join(full, "node", "left_semi"), "saturated")
+        saturated = saturated.unionByName(searched.select("node"))
         if searched.isEmpty():
-            if _audit(nodes, groups, threshold, sample) >= recall:
+            dense = saturated.distinct().withColumn("full", F.lit(True))
+            found, more = _audit(placed.join(dense, "node", "left").fillna(False, ["full"]), k, sample, threshold, seed)
+            missed = missed.unionByName(more)
+            if found >= recall:
+                groups = connected_components(groups.toDF("src", "dst").unionByName(more))
                 break
             searched = placed
         one, two = (placed.select(F.col("node").alias(n), F.col("component").alias(c)) for n, c in (("node", "c1"), ("other", "c2")))
@@ -282,8 +300,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98, k: int = 8, recall
             "node", "other", "near", "fresh", (F.col("c1") == F.col("c2")).alias("same")), "known-neighbours")
         within, lists = every.where("same").drop("same"), every.where("not same").drop("same")
     links, _ = store(_group_links(nodes, groups, threshold), "vector-links")
-    final = connected_components(links.select(F.col("node").alias("src"), F.col("partner").alias("dst")).unionByName(
-        copies.select(F.col("node").alias("src"), F.col("head").alias("dst"))))
+    final = connected_components(links.select(F.col("node").alias("src"), F.col("partner").alias("dst")).unionByName(same))
     totals = links.groupBy("node").agg(F.sum("links").alias("n_links"))
     component = F.coalesce("component", "vec_id")
     return (vectors.select("vec_id").join(totals.withColumnRenamed("node", "vec_id"), "vec_id", "left")
