@@ -6,7 +6,8 @@ is shared again over the others by weight, until none is above its limit.  The
 words of a source are then taken in whole repetitions of all its documents plus
 a part repetition: documents in seeded random order until the target is met,
 the last of them in part.  So a source meets its target to the word, whatever
-the sizes of its documents.  Only built-in functions run.
+the sizes of its documents.  Where documents are given out, they stay whole: the
+last one is added if that comes nearer to the target.  Only built-in functions run.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Parts of a source's random order whose sizes are summed ahead of sorting.
 #: Only the part in which the target is met is put in order.
 PARTS = 4096
+#: Columns that a mix adds.
+ADDED = ("size", "source_size", "target", "taken", "copies")
 
 
 def word_count(text: Column) -> Column:
@@ -88,12 +91,12 @@ def _mix_plan(sizes: DataFrame, weights: Sequence[float], budget: float,
     start = F.col("upto") - F.col("unit")
     cut = (sizes.join(last, own & (F.col("part") == F.col("last_part")))
            .groupBy("source", "part", "place", "doc_id")
-           .agg(F.sum("size").alias("unit"), F.first("ahead").alias("ahead"), F.first("left").alias("left"))
+           .agg(F.sum("size").alias("unit"), F.count("*").alias("sharing"), F.first("ahead").alias("ahead"), F.first("left").alias("left"))
            .withColumn("upto", F.col("ahead") + F.sum("unit").over(line))
            .where((start <= F.col("left")) & (F.col("left") < F.col("upto")))
            .select(F.col("source").alias("cut_source"),
                    F.struct("part", "place", F.col("doc_id").isNull().alias("no_id"), "doc_id").alias("cut"),
-                   ((F.col("left") - start) / F.col("unit")).alias("share")))
+                   ((F.col("left") - start) / F.col("unit")).alias("share"), "sharing"))
     return targets.join(cut, F.col("of").eqNullSafe(F.col("cut_source")), "left").drop("cut_source", "left")
 
 
@@ -101,9 +104,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), budget: f
                 max_epochs: float = 2.0, seed: int = 0) -> DataFrame:
     """``docs`` (doc_id, text, source, ...) with the words that the mix takes.
 
-    Adds size (words of the text), source_size, target (both of its source)
-    and taken (words taken, repetitions counted), in place of any columns of
-    those names; other columns stay.  Results depend on ``seed`` and the rows
+    Adds size (words of the text), source_size, target (both of its source),
+    taken (words taken, repetitions counted) and copies (how often the whole
+    document comes nearest to that), in place of any columns of those names; other columns stay.  Results depend on ``seed`` and the rows
     alone.  A null or empty text has no words and none are taken; null is a
     source of its own; rows that repeat a doc_id share what is left for it.
     """
@@ -120,26 +123,21 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), budget: f
     again = (F.when(here < F.col("cut"), F.lit(1.0)).when(here == F.col("cut"), F.col("share"))
              .otherwise(F.lit(0.0)))
     taken = F.col("whole") * F.col("size") + F.floor(again * F.col("size") + F.lit(1e-6))
-    added = ("size", "source_size", "target", "taken")
+    # Of rows that share a doc_id, as many stay as the share says, told by their texts.
+    chance = F.pmod(F.xxhash64(F.lit(seed), F.col("doc.text")), F.lit(1 << 20)) / (1 << 20)
+    nearer = F.col("share") >= F.when(F.col("sharing") == 1, 0.5).otherwise(chance)
+    copies = F.col("whole") + F.when((here < F.col("cut")) | ((here == F.col("cut")) & nearer), 1).otherwise(0)
     return (rows.withColumn("size", word_count(F.col("doc.text")))
             .join(plan, source.eqNullSafe(F.col("of")), "left")
-            .withColumn("taken", taken.cast("bigint"))
-            .select(*[F.col(f"doc.`{c}`") for c in docs.columns if c not in added], *added))
+            .withColumn("taken", taken.cast("bigint")).withColumn("copies", copies.cast("int"))
+            .select(*[F.col(f"doc.`{c}`") for c in docs.columns if c not in ADDED], *ADDED))
 
 
 def repeated_documents(mixed: DataFrame) -> DataFrame:
-    """The documents of a mix, each as often as it is taken.
+    """The documents of a mix, each whole and as often as its copies say.
 
-    A part repetition holds the first words of the text, joined by spaces.
-    Documents of which nothing is taken are left out.
+    Documents without words or copies are left out.
     """
-    size, taken = F.col("doc.size"), F.col("doc.taken")
-    copies = (mixed.select(F.struct("*").alias("doc")).where(taken > 0)
-              .select("doc", F.explode(F.sequence(F.lit(1), F.ceil(taken / size).cast("int"))).alias("copy")))
-    rest = taken - (F.col("copy") - 1) * size
-    words = F.regexp_extract_all(F.col("doc.text"), F.lit(f"({WORD})"), 1)
-    text = F.when(rest >= size, F.col("doc.text")).otherwise(
-        F.array_join(F.slice(words, F.lit(1), F.greatest(rest, F.lit(1)).cast("int")), " "))
-    added = ("size", "source_size", "target", "taken")
-    return copies.select(*[text.alias(c) if c == "text" else F.col(f"doc.`{c}`")
-                           for c in mixed.columns if c not in added])
+    rows = mixed.select(F.struct("*").alias("doc")).where((F.col("doc.size") > 0) & (F.col("doc.copies") > 0))
+    return rows.select("doc", F.explode(F.sequence(F.lit(1), F.col("doc.copies")))).select(
+        *[F.col(f"doc.`{c}`") for c in mixed.columns if c not in ADDED])
