@@ -61,14 +61,14 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def training_sample(labelled: DataFrame, per_language: int) -> DataFrame:
-    """At most ``per_language`` rows (text, lang) of each language, chosen by a
-    hash of the text's own words, so the choice is the same in every run."""
+    """At most ``per_language`` distinct texts (text, lang) of each language, chosen
+    by a hash of the text, so the choice is the same in every run."""
     pick = Window.partitionBy("lang").orderBy("pick")
-    hashed = labelled.select("lang", F.xxhash64("text").alias("pick"))
+    hashed = labelled.select("lang", F.xxhash64("text").alias("pick")).distinct()
     chosen = (hashed.withColumn("n", F.row_number().over(pick)).where(F.col("n") <= per_language)
               .groupBy("lang").agg(F.max("pick").alias("last")))
     limits, _ = store(chosen, "sample")
-    return labelled.join(limits, "lang").where(F.xxhash64("text") <= F.col("last")).select("text", "lang")
+    return labelled.join(limits, "lang").where(F.xxhash64("text") <= F.col("last")).select("text", "lang").distinct()
 
 
 class LanguageModel:
