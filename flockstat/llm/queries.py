@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flockstat.llm import (boilerplate_lines, byte_pairs, exact_dedup, language_id, separator_scan,
-                           shingle_join, source_mixing, token_codes, url_rules, vector_neighbours)
+from flockstat.llm import (boilerplate_lines, byte_pairs, exact_dedup, filter_audit, language_id, separator_scan,
+                           sequence_packing, shingle_join, source_mixing, token_codes, url_rules, vector_neighbours)
 from flockstat.session import scratch_path
 from flockstat.sources.tables import read_table
 
@@ -99,3 +99,15 @@ def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def run_near_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Groups of embeddings of one label with a cosine of 0.98 or more."""
     return vector_neighbours.near_vectors(read_table(spark, root, "embeddings"))
+
+
+def run_filter_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five filters removes from each source, in every order of applying them."""
+    return filter_audit.audit_filters(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def run_sequence_packing(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    pieces = sequence_packing.pack_documents(read_table(spark, root, "documents"), tokenizer_definition("word_bpe_49k.json"))
+    return pieces.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")

@@ -20,6 +20,7 @@ SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u
 #: last character before a word stands alone.
 PIECE = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 _SPACE_RE2 = "".join(c for c in map(chr, range(0x3001)) if re.match(f"[{SPACE}]", c))
+_GAP = re.compile(rb"[\x20\x09-\x0D]")
 #: Set between the pieces of a text; a text that holds it is cut another way.
 MARK = "\ufdd0"
 
@@ -39,6 +40,17 @@ def slices(batch: pa.RecordBatch, column: str = "text", most: int = SLICE) -> It
         start = stop
 
 
+def word_blocks(text: bytes, most: int = SLICE) -> Iterator[bytes]:
+    """``text`` in blocks of little over ``most`` bytes.  Blocks begin with white
+    space, so no word is cut; a longer word stays whole."""
+    start = 0
+    while start < len(text):
+        gap = _GAP.search(text, start + most)
+        stop = gap.start() if gap else len(text)
+        yield text[start:stop]
+        start = stop
+
+
 class PieceEncoder:
     """Texts to ids, given a function that encodes a list of distinct pieces.
 
