@@ -12,6 +12,7 @@ training batches exist for those lengths.
 
 from __future__ import annotations
 
+import os
 import re
 from collections import deque
 from collections.abc import Iterator, Sequence
@@ -44,22 +45,34 @@ def word_encoder(definition: str) -> tuple[PieceEncoder, np.ndarray]:
     """An encoder for the tokenizer file with the JSON text ``definition``, and
     for each id whether it ends a sentence.
 
-    For tokenizers that never join tokens over white space.  A full stop after
-    an abbreviation counts as the end of a sentence.
+    For tokenizers that never join tokens over white space and have a special
+    token.  A full stop after an abbreviation counts as the end of a sentence.
     """
     from tokenizers import Tokenizer
 
+    # Spark runs a task on every core already.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     vocabulary = tokenizer.get_vocab()
     ends = np.zeros(max(vocabulary.values()) + 1, bool)
     ends[[i for token, i in vocabulary.items() if re.search(r"[.!?][\"')\]]*(</w>)?$", token)]] = True
+    special = {t.content: np.uint32(i).tobytes() for i, t in tokenizer.get_added_tokens_decoder().items()}
+    mark = min(special)
+
+    def encode(pieces: list[str]) -> Iterator[bytes]:
+        # Many pieces in one call, set apart by a special token.
+        for start in range(0, len(pieces), 20_000):
+            some = pieces[start:start + 20_000]
+            text = mark.join(["" if p in special else p for p in some])
+            ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+            stops = (4 * np.flatnonzero(ids == np.frombuffer(special[mark], np.uint32))).tolist()
+            data = ids.tobytes()
+            for piece, a, b in zip(some, [0, *(x + 4 for x in stops)], [*stops, len(data)], strict=True):
+                yield special.get(piece) or data[a:b]
 
-    def encode(pieces: list[str]) -> list[bytes]:
-        return [np.array(x.ids, np.uint32).tobytes() for x in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-
-    return PieceEncoder(encode, [t.content for t in tokenizer.get_added_tokens_decoder().values()]), ends
+    return PieceEncoder(encode, special), ends
 
 
 def padding(length: int, size: int) -> int:
