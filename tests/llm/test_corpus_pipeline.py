@@ -47,3 +47,20 @@ def test_stages_leave_other_columns_alone(spark, name, stage):
         assert out.schema.names == docs.schema.names and len(rows) >= 9
         assert all(r[c] == f"{c}{r.doc_id}" for r in rows for c in CLASHING)
     assert stage(spark, docs.limit(0), "").count() == 0
+
+
+def test_a_corpus_without_labels_passes_the_language_stage_whole(spark):
+    texts = ["The cat sat on the mat.", "Le chat est sur la table.", "12 34", "", None]
+    docs = spark.createDataFrame([(i, t, None, "s", 0, "") for i, t in enumerate(texts)], DOCS)
+    assert sorted(corpus_pipeline.known_language(spark, docs, "").collect()) == sorted(docs.collect())
+
+
+def test_only_wanted_languages_stay(spark):
+    words = {"en": "the and with this that when", "de": "der und mit dass nicht wenn", "fr": "le avec une dans pour est"}
+    rows = [(i, " ".join(w for k, w in enumerate(words[lang].split() * 4) if (i + k) % 5), lang if i < 60 else None, "s", 0, "")
+            for i, lang in enumerate(list(words) * 30)]
+    docs = spark.createDataFrame(rows + [(99, "12 34", "de", "s", 0, "")], DOCS)
+    stage = corpus_pipeline.known_language
+    assert {r.doc_id for r in stage(spark, docs, "", ["de", "fr"]).collect()} == {i for i in range(90) if i % 3}
+    assert {r.doc_id for r in stage(spark, docs, "").collect()} == set(range(90))
+    assert stage(spark, docs, "", least_score=1.1).count() == 0
