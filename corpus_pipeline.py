@@ -7,6 +7,8 @@ last return the columns that they were given.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,12 +25,23 @@ def with_plain_names(docs: DataFrame) -> DataFrame:
                        for k, c in enumerate(docs.columns)])
 
 
-def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents in a language; those without a letter to tell it by go."""
+def known_language(spark: SparkSession, docs: DataFrame, root: str, wanted: Collection[str] | None = None,
+                   least_score: float = 0.3) -> DataFrame:
+    """Documents in one of the languages ``wanted``, by default in any that their labels teach.
+
+    Texts without a letter go, and so do those whose language scores less than
+    ``least_score``.  Where no document has a language label, there is nothing to
+    judge by, and all stay.
+    """
     model = language_id.train(docs)
+    if model is None:
+        return docs
     plain = with_plain_names(docs)
     found = language_id.identify_language(plain, model, plain.columns)
-    return found.where(F.col("lang_pred") != language_id.UNKNOWN).select(plain.columns).toDF(*docs.columns)
+    keep = (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= least_score)
+    if wanted is not None:
+        keep &= F.col("lang_pred").isin(list(wanted))
+    return found.where(keep).select(plain.columns).toDF(*docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
