@@ -41,6 +41,11 @@ def mentions(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(r"@([A-Za-z0-9_]+)"), 1)
 
 
+def hashtags(text: Column) -> Column:
+    """Tags as written after each ``#``: letters, combining marks, digits and ``_``."""
+    return F.regexp_extract_all(text, F.lit(r"#([\p{L}\p{M}\p{Nd}_]+)"), 1)
+
+
 def sanitize_for_bin(line: Column) -> Column:
     """Delete everything except ASCII letters, digits, comma and space.
 

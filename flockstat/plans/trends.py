@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flockstat.functions.fields import first_field, tweet_text, with_comma_fields
+from flockstat.functions.text import hashtags
 from flockstat.functions.times import parse_tweet_time, utc_day
 from flockstat.plans.common import TWEETS, tables
 
@@ -28,7 +29,7 @@ def hashtag_trends(tweet_lines: DataFrame) -> DataFrame:
     """Uses of every lower-cased #tag in each month, and the change since the
     month before.  A month without uses has a row when the one before had some,
     up to the last month with any use, so the changes of a tag add up."""
-    tags = F.regexp_extract_all(F.col("text"), F.lit(r"#([\p{L}\p{M}\p{Nd}_]+)"), 1)
+    tags = hashtags(F.col("text"))
     uses = (timed_tweets(tweet_lines).select(_month(F.col("posted")).alias("month"), F.explode(tags).alias("tag"))
             .groupBy(F.lower("tag").alias("tag"), "month").agg(F.count(F.lit(1)).alias("n")))
     # Reads n too, so that the counts above are shuffled once for all branches.
