@@ -56,6 +56,12 @@ def tweet_favs_raw(fields: Column) -> Column:
             .when(n >= 3, F.try_element_at(fields, F.lit(3))))
 
 
+def tweet_posted_raw(fields: Column) -> Column:
+    """Time as written: ``f(n-2)``, null for lines of fewer than six fields."""
+    n = F.size(fields)
+    return F.when(n >= 6, F.try_element_at(fields, F.greatest(n - 1, F.lit(1))))
+
+
 def parse_int32(raw: Column) -> Column:
     """A signed 32-bit integer when ``raw`` is an optional sign and digits only.
 

@@ -46,6 +46,11 @@ def hashtags(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(r"#([\p{L}\p{M}\p{Nd}_]+)"), 1)
 
 
+def tag_names(text: Column) -> Column:
+    """What stands between ``<`` and ``>`` without white space, as in ``<python><sql>``."""
+    return F.regexp_extract_all(text, F.lit(r"(?U)<([^<>\s]+)>"), 1)
+
+
 def sanitize_for_bin(line: Column) -> Column:
     """Delete everything except ASCII letters, digits, comma and space.
 

@@ -64,6 +64,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
         current.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct())
 
 
+def triangle_counts(edges: DataFrame) -> DataFrame:
+    """Neighbours and triangles of every node of the undirected graph of ``edges`` (src, dst).
+
+    Edges point to the end with more neighbours.  Then no node has more edges of
+    its own than the square root of twice their number, however many neighbours
+    it has, and only pairs of its own edges are tested for the third.
+    Repeated edges and edges from a node to itself don't count.  Returns node, degree, triangles.
+    """
+    pairs, _ = store(edges.where(F.col("src") != F.col("dst"))
+                     .select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct(), "pairs")
+    degrees = pairs.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("degree"))
+    ends = pairs
+    for end in "ab":
+        ends = ends.join(degrees.select(F.col("node").alias(end), F.struct("degree", "node").alias(f"end_{end}")), end)
+    own, _ = store(ends.select(F.least("end_a", "end_b").alias("low"), F.greatest("end_a", "end_b").alias("high")), "own-edges")
+    corners = own.select("low", F.col("high").alias("mid")).join(own, "low").where(F.col("mid") < F.col("high"))
+    third = own.select(F.col("low").alias("mid"), "high")
+    triangles = corners.join(third, ["mid", "high"]).select(F.explode(F.array("low.node", "mid.node", "high.node")).alias("node"))
+    counts = triangles.groupBy("node").agg(F.count(F.lit(1)).alias("triangles"))
+    return degrees.join(counts, "node", "left").select("node", "degree", F.coalesce("triangles", F.lit(0)).alias("triangles"))
+
+
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
              max_rounds: int = 500) -> DataFrame:
     """PageRank of the directed graph of ``edges`` (src, dst), distinct edges.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flockstat.functions.fields import comma_fields, first_field
 from flockstat.functions.text import mentions
-from flockstat.operators.graph import connected_components, pagerank
+from flockstat.operators.graph import connected_components, pagerank, triangle_counts
 from flockstat.plans.common import TWEETS, USERS, tables
 from flockstat.sources.tweets import tweet_fields
 
@@ -97,6 +97,19 @@ def mention_graph_pagerank(tweet_lines: DataFrame, damping: float = 0.85) -> Dat
         F.col("node").alias("handle"), "rank")
 
 
+def contact_clustering(tweet_lines: DataFrame) -> DataFrame:
+    """How tightly each handle's contacts know each other: of all pairs of its
+    contacts, the share that are contacts too.  Null for a single contact."""
+    contacts = F.col("degree")
+    return triangle_counts(mention_edges(tweet_lines)).select(
+        F.col("node").alias("handle"), contacts.alias("n_contacts"), F.col("triangles").alias("n_triangles"),
+        F.when(contacts > 1, F.col("triangles") / (contacts * (contacts - 1) / 2)).alias("clustering"))
+
+
+def run_contact_clustering(spark: SparkSession, root: str) -> DataFrame:
+    return contact_clustering(*tables(spark, root, TWEETS))
+
+
 def run_mention_counts(spark: SparkSession, root: str) -> DataFrame:
     tweets, users = tables(spark, root, TWEETS, USERS)
     return mention_counts(tweets, users)

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flockstat.functions.fields import first_field, tweet_text, with_comma_fields
+from flockstat.functions.fields import first_field, tweet_posted_raw, tweet_text, with_comma_fields
 from flockstat.functions.text import hashtags
 from flockstat.functions.times import parse_tweet_time, utc_day
 from flockstat.plans.common import TWEETS, tables
 
+BURST = "tag string, burst_start date, burst_end date, n_lines bigint, strength double"
+
 
 def timed_tweets(tweet_lines: DataFrame, dates: bool = True) -> DataFrame:
     """handle, text and posted of the lines with a readable time.  With
@@ -17,7 +23,7 @@ def timed_tweets(tweet_lines: DataFrame, dates: bool = True) -> DataFrame:
     f = F.col("_f")
     t = with_comma_fields(tweet_lines).where(F.size(f) >= 6).select(
         first_field(f).alias("handle"), tweet_text(f).alias("text"),
-        parse_tweet_time(F.try_element_at(f, F.size(f) - 1), dates).alias("posted"))
+        parse_tweet_time(tweet_posted_raw(f), dates).alias("posted"))
     return t.where(F.col("posted").isNotNull())
 
 
@@ -89,6 +95,65 @@ def monthly_retention(tweet_lines: DataFrame) -> DataFrame:
     return rows.withColumn("retention", F.col("n_active") / F.col("cohort_size"))
 
 
+def _best_bursts(days: list[dict], usual: float, factor: float, price: float) -> list[tuple]:
+    """The separate runs of ``days`` with the greatest gain in total, each less ``price``.
+
+    The best way to end up outside a burst, or in one, follows day by day from
+    the day before.  Days between two of the list only count against a burst.
+    """
+    each = math.log(1 + (factor - 1) * usual)
+    outside, inside, before = (0.0, None), None, None
+    for day in days:
+        gain = day["uses"] * math.log(factor) - day["lines"] * each
+        start = (outside[0] - price + gain, (outside[1], day["day"], gain, day["uses"], day["day"]))
+        if inside:
+            total, (earlier, first, strength, uses, _) = inside
+            more = gain - each * (day["ahead"] - before)
+            inside = max(start, (total + more, (earlier, first, strength + more, uses + day["uses"], day["day"])), key=lambda x: x[0])
+        else:
+            inside = start
+        before = day["ahead"] + day["lines"]
+        outside = max(outside, inside, key=lambda x: x[0])
+    bursts, last = [], outside[1]
+    while last:
+        last, first, strength, uses, end = last
+        bursts.append((first, end, uses, strength - price))
+    return bursts
+
+
+def tag_bursts(tweet_lines: DataFrame, factor: float = 3.0, price: float = 3.0) -> DataFrame:
+    """When each lower-cased #tag was used far more than usual.
+
+    A day's gain says how much better odds of ``factor`` times the tag's usual
+    ones explain its lines than the usual ones do.  A burst is a run of days
+    with lines, and starting one costs ``price``.  Each tag's days, one row each,
+    are solved in one pass.  Columns: tag, burst_start, burst_end, n_lines, strength.
+    """
+    tweets = timed_tweets(tweet_lines).select(
+        utc_day(F.col("posted")).alias("day"), F.array_distinct(F.transform(hashtags(F.col("text")), F.lower)).alias("tags"))
+    # One row for each day: its lines, those of the days before, and those of all days.
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = tweets.groupBy("day").agg(F.count(F.lit(1)).alias("lines")).select(
+        "day", "lines", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("ahead"), F.sum("lines").over(Window.partitionBy()).alias("total"))
+    uses = tweets.select("day", F.explode("tags").alias("tag")).groupBy("tag", "day").agg(F.count(F.lit(1)).alias("uses"))
+    tags = uses.join(days, "day").groupBy("tag").agg(
+        (F.sum("uses") / F.first("total")).alias("usual"), F.array_sort(F.collect_list(F.struct("day", "uses", "lines", "ahead"))).alias("days"))
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(tag, *burst) for tag, usual, some in zip(*[batch[c].to_pylist() for c in ("tag", "usual", "days")])
+                    for burst in _best_bursts(some, usual, factor, price)]
+            columns = zip(*rows) if rows else [[]] * 5
+            yield pa.RecordBatch.from_arrays([pa.array(list(c), kind) for c, kind in zip(
+                columns, (pa.string(), pa.date32(), pa.date32(), pa.int64(), pa.float64()))], BURST.replace(",", "").split()[::2])
+
+    return tags.mapInArrow(solve, BURST)
+
+
+def run_tag_bursts(spark: SparkSession, root: str) -> DataFrame:
+    return tag_bursts(*tables(spark, root, TWEETS))
+
+
 def run_hashtag_trends(spark: SparkSession, root: str) -> DataFrame:
     return hashtag_trends(*tables(spark, root, TWEETS))
 

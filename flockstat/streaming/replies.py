@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flockstat.functions.fields import first_field, tweet_text, with_comma_fields
+from flockstat.functions.fields import first_field, tweet_posted_raw, tweet_text, with_comma_fields
 from flockstat.functions.text import mentions
 from flockstat.functions.times import parse_tweet_time, utc_day
 from flockstat.session import scratch_path
@@ -29,7 +29,7 @@ def questions(tweet_lines: DataFrame) -> DataFrame:
     """One row for each line and other handle that it mentions: line_no, asker, asked, asked_at, day."""
     f = F.col("_f")
     tweets = with_comma_fields(tweet_lines, "line_no").where(F.size(f) >= 6).select(
-        "line_no", first_field(f).alias("asker"), parse_tweet_time(F.try_element_at(f, F.size(f) - 1)).alias("asked_at"),
+        "line_no", first_field(f).alias("asker"), parse_tweet_time(tweet_posted_raw(f)).alias("asked_at"),
         F.explode(F.array_distinct(mentions(tweet_text(f)))).alias("asked"))
     tweets = tweets.where((F.col("asker") != "") & (F.col("asker") != F.col("asked")) & F.col("asked_at").isNotNull())
     return tweets.select("line_no", "asker", "asked", "asked_at", utc_day(F.col("asked_at")).alias("day"))
