@@ -27,7 +27,7 @@ def xml_attributes(line: Column) -> Column:
 
     def add(acc: Column, p: Column) -> Column:
         key = F.substring_index(p, '="', 1)
-        value = F.regexp_extract(p, r'(?s)^[^=]*="(.*)"\z', 1)
+        value = F.substring(p, F.length(key) + 3, F.length(p) - F.length(key) - 3)
         return F.when(F.map_contains_key(acc, key), acc).otherwise(
             F.map_concat(acc, F.create_map(key, value)))
 

@@ -28,8 +28,14 @@ def common_items(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[tuple[int
     """Places (in ``a``, in ``b``) of a longest common subsequence.
 
     Halves ``a`` and finds where that cuts ``b``, so memory grows with the lists
-    and not with their product.
+    and not with their product.  Items that only one list has are left out first.
     """
+    shared = set(a) & set(b)
+    in_a, in_b = ([i for i, x in enumerate(items) if x in shared] for items in (a, b))
+    return [(in_a[i], in_b[k]) for i, k in _common([a[i] for i in in_a], [b[k] for k in in_b])]
+
+
+def _common(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[tuple[int, int]]:
     found, open_parts = [], [(0, len(a), 0, len(b))]
     while open_parts:
         i, j, k, m = open_parts.pop()

@@ -17,16 +17,21 @@ from flockstat.session import store
 
 #: History types that hold a new version of each field.
 FIELDS = {"title": ("1", "4", "7"), "body": ("2", "5", "8"), "tags": ("3", "6", "9")}
+#: Changed words that a task holds at once.
+WORDS = 200_000
 
 
 def _changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    words = pa.list_(pa.string())
     for batch in batches:
-        for k in range(batch.num_rows):
-            row = batch.slice(k, 1)
-            removed, added = removed_and_added(row["old"][0].as_py(), row["new"][0].as_py())
-            yield pa.RecordBatch.from_arrays(
-                [row["line_no"], pa.array([removed], pa.list_(pa.string())), pa.array([added], pa.list_(pa.string()))],
-                ["line_no", "removed", "added"])
+        rows, size = [], 0
+        for k, line_no in enumerate(batch["line_no"].to_pylist(), 1):
+            rows.append((line_no, *removed_and_added(batch["old"][k - 1].as_py(), batch["new"][k - 1].as_py())))
+            size += len(rows[-1][1]) + len(rows[-1][2])
+            if size > WORDS or k == batch.num_rows:
+                yield pa.RecordBatch.from_arrays([pa.array(list(c), kind) for c, kind in zip(zip(*rows), (pa.int64(), words, words))],
+                                                 ["line_no", "removed", "added"])
+                rows, size = [], 0
 
 
 def post_versions(lines: DataFrame) -> DataFrame:

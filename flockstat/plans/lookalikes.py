@@ -50,11 +50,12 @@ def lookalike_handles(user_lines: DataFrame) -> DataFrame:
     handles = user_lines.select(handle.alias("handle")).where(~F.col("handle").isin("", "Handle")).distinct()
     handles = handles.where(F.length("handle") >= ONE_EDIT)
     length = F.length("handle")
-    forms = handles.where(length < LONG + 2).select("handle", F.explode(_forms(F.col("handle"))).alias("key"))
     long_ = handles.where(length >= LONG)
-    parts = long_.select("handle", F.explode(_parts(F.col("handle"), length, range(1))).alias("key"))
-    probes = long_.select("handle", F.explode(F.array_distinct(F.flatten(F.array(*[
-        _parts(F.col("handle"), length + more, range(-2, 3)) for more in range(-2, 3)])))).alias("key"))
+    forms = handles.where(length < LONG + 2).select("handle", _forms(F.col("handle")).alias("keys"))
+    parts = long_.select("handle", _parts(F.col("handle"), length, range(1)).alias("keys"))
+    probes = long_.select("handle", F.explode(F.sequence(length - 2, length + 2)).alias("length")).select(
+        "handle", _parts(F.col("handle"), F.col("length"), range(-2, 3)).alias("keys"))
+    forms, parts, probes = (x.select("handle", F.explode("keys").alias("key")) for x in (forms, parts, probes))
 
     def pairs(left: DataFrame, right: DataFrame) -> DataFrame:
         return left.join(right.withColumnRenamed("handle", "other"), "key").where(F.col("handle") != F.col("other")).select(
