@@ -9,7 +9,7 @@ session's ``spark.checkpoint.dir`` and returns the result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flockstat.functions.html import clean_text_length
@@ -21,10 +21,12 @@ from flockstat.sources.posts import ingest_post_history, post_fields
 from flockstat.sources.rejects import post_rejects, tweet_rejects
 from flockstat.sources.tweets import ingest_tweets, tweet_fields
 from flockstat.streaming.source import (
-    exclusive_running_max, latest_per_key, read_batches, read_upserted, run_available,
+    latest_per_key, read_batches, read_upserted, run_available,
     table_stream, upsert_batch, write_batch)
 
 _HOUR_MICROS = 3_600_000_000
+#: Line numbers that are summed up together.
+_BLOCK = 1_000_000
 
 
 def _sink(table: str):
@@ -124,64 +126,72 @@ def start_windowed_post_counts(lines: DataFrame, table: str, checkpoint: str,
     ``lateness_days``.
 
     A line is too late when its time is more than ``lateness_days`` before
-    the greatest valid time of the lines before it.  Each batch writes
-    ``partials`` (hour, user, rows) of its counted lines, its ``watermark``
-    (greatest valid time so far) and, under ``final``, the hours that can no
-    longer change because every line that could still reach them would be
-    too late.
+    the greatest valid time of the lines with smaller numbers, whichever file
+    they come in and whenever that arrives.  So each batch keeps its ``lines``
+    (number, user and time) and sums them up by ``blocks`` of numbers.  An hour
+    goes to ``final`` once any line still to come would be too late for it:
+    what counts for that are the lines from number 0 on without a gap.
     """
-    spark = lines.sparkSession
-    late = F.expr(f"INTERVAL {lateness_days} DAYS")
+    spark, late = lines.sparkSession, lateness_days * 24 * _HOUR_MICROS
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        seen = read_batches(spark, f"{table}/watermark", "max_time timestamp")
-        before = seen.where(F.col("batch_id") < batch_id).agg(F.max("max_time").alias("m")).first()["m"]
-        p = (post_fields(batch, "line_no").where(F.col("created_at").isNotNull())
-             .select("line_no", "user_id", F.col("created_at").alias("t")))
-        p = exclusive_running_max(p, "line_no", "t")
+        write_batch(post_fields(batch, "line_no").select(
+            "line_no", F.expr(f"line_no div {_BLOCK}").alias("block"), "user_id", F.unix_micros("created_at").alias("at")),
+            f"{table}/lines", batch_id)
+        seen = read_batches(spark, f"{table}/lines").where(F.col("batch_id") <= batch_id)
+        write_batch(seen.where(F.col("batch_id") == batch_id).groupBy("block").agg(
+            F.count(F.lit(1)).alias("n"), F.max("line_no").alias("last"), F.max("at").alias("latest")), f"{table}/blocks", batch_id)
+        blocks = read_batches(spark, f"{table}/blocks").where(F.col("batch_id") <= batch_id)
+        settled = _latest_settled(blocks)
+        if settled is None:
+            return
+        write_batch(spark.range(1).select(F.lit(settled).alias("latest")), f"{table}/settled", batch_id)
+        before = read_batches(spark, f"{table}/settled").where(F.col("batch_id") < batch_id).agg(F.max("latest")).first()[0]
+        # Hours that closed in this batch; only the blocks that hold their lines are read.
+        closed = F.col("at") - F.pmod("at", F.lit(_HOUR_MICROS)) < settled - late - _HOUR_MICROS
         if before is not None:
-            p = p.withColumn("max_before", F.greatest("max_before", F.lit(before)))
-        # Parsed once per batch; the counts and the new maximum both read it.
-        p = p.persist()
-        counted = p.where(F.col("max_before").isNull() | (F.col("t") >= F.col("max_before") - late))
-        hour = F.timestamp_micros(F.expr(f"unix_micros(t) - pmod(unix_micros(t), {_HOUR_MICROS})"))
-        partial = (counted.groupBy(hour.alias("window_start"), "user_id")
-                   .agg(F.count(F.lit(1)).alias("n")))
-        write_batch(partial, f"{table}/partials", batch_id)
-        maxes = p.agg(F.max("t").alias("max_time"))
-        if before is not None:
-            maxes = maxes.select(F.greatest("max_time", F.lit(before)).alias("max_time"))
-        write_batch(maxes, f"{table}/watermark", batch_id)
-        after = read_batches(spark, f"{table}/watermark").where(
-            F.col("batch_id") <= batch_id).agg(F.max("max_time").alias("m")).first()["m"]
-        if after is not None:
-            # Hours that closed in this batch: they end before the new limit
-            # and did not end before the previous one.  Only their partials
-            # are read (the range filter reaches the Parquet scan).
-            upper = F.lit(after) - late - F.expr("INTERVAL 1 HOUR")
-            window = F.col("window_start") < upper
-            if before is not None:
-                window = window & (F.col("window_start") >= F.lit(before) - late
-                                   - F.expr("INTERVAL 1 HOUR"))
-            closed = hourly_counts(read_batches(spark, f"{table}/partials").where(window))
-            write_batch(closed, f"{table}/final", batch_id)
-        p.unpersist()
+            closed &= F.col("at") - F.pmod("at", F.lit(_HOUR_MICROS)) >= before - late - _HOUR_MICROS
+        held = seen.join(seen.where(closed).select("block").distinct(), "block", "left_semi")
+        write_batch(hourly_counts(_in_time(held, blocks, late).where(closed)), f"{table}/final", batch_id)
 
     return (lines.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint))
 
 
-def windowed_post_counts_result(spark: SparkSession, table: str) -> DataFrame:
+def _latest_settled(blocks: DataFrame) -> int | None:
+    """The greatest time among the lines from number 0 on up to the first gap."""
+    sizes = blocks.groupBy("block").agg(F.sum("n").alias("n"), F.max("last").alias("last"), F.max("latest").alias("latest"))
+    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    whole = F.coalesce(F.sum("n").over(earlier), F.lit(0)) == F.col("block") * _BLOCK
+    no_gap = F.col("n") == F.col("last") - F.col("block") * _BLOCK + 1
+    return sizes.withColumn("settled", whole & no_gap).where("settled").agg(F.max("latest")).first()[0]
+
+
+def _in_time(lines: DataFrame, blocks: DataFrame, late: int) -> DataFrame:
+    """Those of ``lines``, all lines of some blocks, that are not too late."""
+    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = blocks.groupBy("block").agg(F.max("latest").alias("latest")).select("block", F.max("latest").over(earlier).alias("ahead"))
+    within = Window.partitionBy("block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.greatest("ahead", F.max("at").over(within))
+    rows = lines.join(ahead, "block").withColumn("before", before)
+    return rows.where(F.col("at").isNotNull() & (F.col("before").isNull() | (F.col("at") >= F.col("before") - late)))
+
+
+def windowed_post_counts_result(spark: SparkSession, table: str, lateness_days: int = 30) -> DataFrame:
     """All hours with a counted line so far: window_start, window_end,
     n_rows and distinct users."""
-    return hourly_counts(read_batches(spark, f"{table}/partials",
-                                      "window_start timestamp, user_id string, n bigint"))
+    lines = read_batches(spark, f"{table}/lines", "line_no bigint, block bigint, user_id string, at bigint")
+    blocks = read_batches(spark, f"{table}/blocks", "block bigint, n bigint, last bigint, latest bigint")
+    return hourly_counts(_in_time(lines, blocks, lateness_days * 24 * _HOUR_MICROS))
+
 
+def hourly_counts(lines: DataFrame) -> DataFrame:
+    """Hourly rows and distinct users of ``lines`` (at, user_id).
 
-def hourly_counts(parts: DataFrame) -> DataFrame:
-    """Hourly rows and distinct users from (window_start, user_id, n) partials."""
-    return (parts.groupBy("window_start")
-            .agg(F.sum("n").cast("bigint").alias("n_rows"),
-                 F.countDistinct("user_id").alias("n_users"))
+    Counted for each user first, so that a busy hour is spread over its users."""
+    hour = F.timestamp_micros(F.col("at") - F.pmod("at", F.lit(_HOUR_MICROS)))
+    users = lines.groupBy(hour.alias("window_start"), "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return (users.groupBy("window_start")
+            .agg(F.sum("n").alias("n_rows"), F.count("user_id").alias("n_users"))
             .select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
                     .alias("window_end"), "n_rows", "n_users"))
 

@@ -88,23 +88,3 @@ def read_upserted(spark: SparkSession, table: str, schema: str) -> DataFrame:
     copies = read_batches(spark, table, schema)
     newest = copies.agg(F.max("batch_id")).first()[0]
     return copies.where(F.col("batch_id") == newest).drop("batch_id", "copy")
-
-
-def exclusive_running_max(df: DataFrame, order_col: str, value_col: str,
-                          out: str = "max_before", bucket_size: int = 1_000_000) -> DataFrame:
-    """Add ``out``: the maximum of ``value_col`` over the rows with a smaller
-    ``order_col`` (null for the first row).
-
-    Distributed prefix maximum: rows are cut into ranges of ``bucket_size``
-    consecutive ``order_col`` values; each range is ordered on its own task,
-    and the maxima of earlier ranges (one row per range) are combined
-    separately and joined back.
-    """
-    b = df.withColumn("_b", F.expr(f"`{order_col}` div {bucket_size}"))
-    per = b.groupBy("_b").agg(F.max(value_col).alias("_bm"))
-    prior = per.select("_b", F.max("_bm").over(
-        Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_pb"))
-    within = b.withColumn("_in", F.max(value_col).over(
-        Window.partitionBy("_b").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)))
-    return (within.join(prior, "_b")
-            .withColumn(out, F.greatest("_in", "_pb")).drop("_b", "_in", "_pb"))

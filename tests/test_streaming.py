@@ -3,6 +3,7 @@ the batch boundaries, across a stop and restart."""
 
 import datetime as dt
 import os
+import random
 import tempfile
 from collections import defaultdict
 
@@ -132,8 +133,7 @@ def test_jobs_read_a_table_of_one_file_or_several(spark, src, tmp_path, parts):
         assert_same_rows(rows_of(job(spark, root)), rows_of(expected))
     assert jobs.run_incremental_post_ingest(spark, root).count() == len(src["p"])
     assert jobs.run_streaming_tweet_counts_by_handle(spark, root).count() > 0
-    if not parts:  # Which lines are late depends on their order.
-        assert_same_rows(rows_of(jobs.run_windowed_post_counts(spark, root)), hourly_brute(src["p"]))
+    assert_same_rows(rows_of(jobs.run_windowed_post_counts(spark, root)), hourly_brute(src["p"]))
 
 
 def hourly_brute(post_lines, days=30):
@@ -183,6 +183,34 @@ def test_windowed_lateness(spark, tmp_path):
     assert sorted((r[0].day, r[0].hour, r[2]) for r in got) == [(1, 10, 1), (20, 10, 1), (25, 10, 1)]
 
 
+@pytest.mark.parametrize("block", [1_000_000, 50])
+def test_hours_don_t_depend_on_file_order_or_zone(spark, tmp_path, monkeypatch, block):
+    # Made-up dump lines around a clock change, their files written last part first.
+    monkeypatch.setattr(jobs, "_BLOCK", block)
+    rng, start = random.Random(5), dt.datetime(2021, 2, 20)
+    made_up = [{"line_no": k, "line": "<posthistory>" if k % 40 == 0 else '<row Id="1" CreationDate="%s.000" UserId="%d" />' % (
+        (start + dt.timedelta(hours=6 * k - rng.choice([0, 0, 700, 719, 720, 721, 900]))).isoformat(), k % 3)} for k in range(400)]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        for part in (3, 1, 2, 0):
+            rows = [(r["line_no"], "made_up.xml", r["line"]) for r in made_up[100 * part:100 * part + 100]]
+            spark.createDataFrame(rows, "line_no long, file string, line string").coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+            run_available(jobs.start_windowed_post_counts(line_stream(spark, str(tmp_path / "in")), str(tmp_path / "r"), str(tmp_path / "c")))
+            # Nothing closes before the first lines are there.
+            assert (tmp_path / "r" / "final").exists() == (part == 0)
+
+        def counts(df):
+            return df.select(F.unix_seconds("window_start"), F.unix_seconds("window_end"), "n_rows", "n_users")
+        got = rows_of(counts(jobs.windowed_post_counts_result(spark, str(tmp_path / "r"))))
+        final = rows_of(counts(read_batches(spark, str(tmp_path / "r" / "final"))))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    want = [(*(int(t.replace(tzinfo=dt.timezone.utc).timestamp()) for t in r[:2]), *r[2:]) for r in hourly_brute(made_up)]
+    assert_same_rows(got, want)
+    assert set(final) <= set(got) and len(final) > 100
+
+
 def test_profile_merge(spark, src):
     table = tempfile.mkdtemp(prefix="flockstat-profiles-") + "/t"
     users = src["us"]
