@@ -44,10 +44,6 @@ def profile_history(user_lines: DataFrame) -> DataFrame:
                       until.isNull().alias("is_current"))
 
 
-def run_profile_history(spark: SparkSession, root: str) -> DataFrame:
-    return profile_history(*tables(spark, root, USERS))
-
-
 def run_user_profiles_first(spark: SparkSession, root: str) -> DataFrame:
     (users,) = tables(spark, root, USERS)
     return user_profiles_first(users)

@@ -1,10 +1,15 @@
 """Trends, sessions, retention and rebuilt posts on small exports made up for the tests."""
 
 import datetime as dt
+import random
+import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from flockstat.plans import favorites, post_states, profiles, trends
+from flockstat.session import scratch_path
+from flockstat.streaming import history
 
 
 def table(spark, lines):
@@ -65,6 +70,29 @@ def test_profile_history(spark):
         ("a", 1, "a,1", 1, 4, False), ("a", 2, "a,2", 4, 6, False), ("a", 3, "a,1", 6, None, True), ("b", 1, "b,1", 2, None, True)]
 
 
+def test_history_merged_file_by_file_equals_one_pass(spark):
+    rng = random.Random(1)
+    lines = [(k, f"users_{k // 50}.csv", rng.choice(["a,1", "a,2", "b,1", "b, 1", "", "Handle,Name", f"c,{k // 30}", f"{k},x"])) for k in range(400)]
+    users = spark.createDataFrame(lines, "line_no long, file string, line string")
+    want = sorted(map(repr, profiles.profile_history(users).collect()))
+    table = scratch_path(spark, "history")
+    assert history.profile_versions(spark, table).count() == 0
+    for upto in (50, 150, 150, 400, 400):  # some files come again, alone or with new ones
+        history.merge_profile_history(users.where(F.col("line_no") < upto), table)
+    history.merge_profile_history(users.where(F.col("file") == "users_2.csv"), table)
+    assert sorted(map(repr, history.profile_versions(spark, table).collect())) == want
+    # A merge that was cut short before its log entry changes nothing, and is done again.
+    more = spark.createDataFrame([(500, "users_9.csv", "a,9")], users.schema)
+    history.merge_profile_history(more, table)
+    shutil.rmtree(f"{table}/log/merge_id=3")
+    assert sorted(map(repr, history.profile_versions(spark, table).collect())) == want
+    history.merge_profile_history(more, table)
+    both = sorted(map(repr, profiles.profile_history(users.unionByName(more)).collect()))
+    assert sorted(map(repr, history.profile_versions(spark, table).collect())) == both
+    with pytest.raises(ValueError, match="too late"):
+        history.merge_profile_history(spark.createDataFrame([(450, "early.csv", "a,0")], users.schema), table)
+
+
 def test_top_tweets_report_follows_the_users_export(spark):
     t = table(spark, ["ann,hi @bob,0,5,x,1", "bob,yo,0,9,x,1", "zed,yo,0,9,x,1"])
     users = spark.createDataFrame([(250_000, "f", "ann,A"), (7, "f", "bob,B"), (100_001, "f", ",none")], "line_no long, file string, line string")
