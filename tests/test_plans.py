@@ -8,6 +8,7 @@ import pytest
 
 from conftest import data_dir
 
+from flockstat.operators import joins
 from flockstat.plans import activity, cohort, favorites, locations, mentions, posts, words
 from flockstat.plans.common import tables
 
@@ -74,3 +75,12 @@ def test_per_location_top_words_limited_before_shuffle(t):
     tw, us, _, _ = t
     plan = plan_of(locations.top_words_by_location(tw, us))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_only_places_that_can_start_a_needle_are_joined(spark):
+    needles = spark.createDataFrame([("a",), ("éx",), ("user_12",), ("🙂🙂🙂🙂",)], "needle string")
+    texts = {"a": True, "ab": True, "éx": True, "éy": False, "use": True, "usa": False, "us": False, "🙂🙂🙂": True, "🙂🙂": False, "": False}
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    out = rows.select("text", joins.may_start(needles, "needle", rows.text).alias("may")).collect()
+    assert {r.text: r.may for r in out} == texts
+    assert rows.where(joins.may_start(needles.limit(0), "needle", rows.text)).count() == 0
