@@ -126,7 +126,9 @@ def _deal(size: int, parts: int, schema: pa.Schema):
                     tokens = tokens[sent]
                     bounds = np.searchsorted(tokens, np.arange(parts + 1) * ((1 << 48) / parts)).tolist()
                     bounds[-1] = len(tokens)
-                    out = [{"part": block % parts, "block": block, "tokens": known[0], "docs": known[1],
+                    # Block numbers come in steps, so they are hashed to spread over the parts.
+                    home = int(_mixed(np.array([block], np.uint64))[0] % np.uint64(parts))
+                    out = [{"part": home, "block": block, "tokens": known[0], "docs": known[1],
                             "names": rows["doc_id"].to_pylist(), "sizes": sizes.tolist()}]
                     out += [{"part": p, "block": block, "tokens": _pack(tokens[a:b]), "docs": docs[a:b].tobytes()}
                             for p, (a, b) in enumerate(zip(bounds, bounds[1:])) if b > a]
@@ -190,8 +192,8 @@ def _gathered(percent: int, schema: pa.Schema):
 
 
 def shared_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """doc_id and n_shingles of every row of ``docs``; tokens and levels of those
-    whose repeated shingles are enough for a link."""
+    """doc_id, n_shingles and a number (``row``) of every row of ``docs``; tokens and
+    levels of those whose repeated shingles are enough for a link."""
     spark, kind = docs.sparkSession, docs.schema["doc_id"].dataType.simpleString()
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     name = docs.select("doc_id").limit(0).toArrow().schema.field("doc_id").type
@@ -205,7 +207,7 @@ def shared_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     sets = repeated.groupBy("block").applyInArrow(
         _gathered(percent, pa.schema([("doc_id", name), ("n_shingles", pa.int64()), ("tokens", pa.binary()), ("levels", pa.binary())])),
         f"doc_id {kind}, n_shingles long, tokens binary, levels binary")
-    return store(sets, "shingles")[0]
+    return store(sets.withColumn("row", F.monotonically_increasing_id()), "shingles")[0]
 
 
 def _prefixes(order: int, percent: int):
@@ -319,21 +321,27 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, orders: i
     doc_id, n_shingles, component_id (smallest doc_id that links lead to).
 
     A null, empty or blank text has no shingles and no links; a row without a
-    doc_id has none either.  Rows that repeat a doc_id count as one document.
+    doc_id has none either.  Rows that share a doc_id are parts of one document:
+    each keeps its own links, and all are in one group.
     """
     sets = shared_sets(docs, size, percent)
     alike = sets.where(F.col("tokens").isNotNull() & F.col("doc_id").isNotNull())
-    # Equal sets link without a comparison, and one document stands for them.
+    # Equal sets link without a comparison, and one row stands for them.
     # A set with a shingle of its own, which isn't among the tokens, has no equal.
     whole = F.length("tokens") == 8 * F.col("n_shingles")
-    key = F.when(whole, F.sha2("tokens", 256)).otherwise(F.concat(F.lit("of "), F.col("doc_id").cast("string")))
-    heads = alike.groupBy(key.alias("key"), "n_shingles").agg(F.min("doc_id").alias("head"))
-    copies, _ = store(alike.select("doc_id", "n_shingles", key.alias("key")).join(heads, ["key", "n_shingles"])
-                      .select("doc_id", "head"), "equal-sets")
-    own = copies.where(F.col("doc_id") == F.col("head")).select("doc_id").distinct()
-    single, _ = store(alike.join(own, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "distinct-sets")
+    key = F.when(whole, F.sha2("tokens", 256)).otherwise(F.concat(F.lit("of "), F.col("row").cast("string")))
+    heads = alike.groupBy(key.alias("key"), "n_shingles").agg(F.min("row").alias("head"))
+    copies, _ = store(alike.select("row", "n_shingles", key.alias("key")).join(heads, ["key", "n_shingles"])
+                      .select("row", "head"), "equal-sets")
+    own = copies.where(F.col("row") == F.col("head")).select("row")
+    single, _ = store(alike.join(own, "row", "left_semi").select(F.col("row").alias("doc_id"), "n_shingles", "tokens", "levels"),
+                      "distinct-sets")
+    shared = sets.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.min("row").alias("head"), F.max("row").alias("last"))
+    parts = sets.join(shared.where(F.col("head") != F.col("last")), "doc_id").select("row", "head")
     links = similar_links(single, candidate_classes(single, orders, percent), percent, chunk)
-    links = links.unionByName(copies.select(F.col("doc_id").alias("src"), F.col("head").alias("dst")))
-    groups = connected_components(links).withColumnRenamed("node", "doc_id")
-    return sets.select("doc_id", "n_shingles").join(groups, "doc_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    links = links.unionByName(copies.unionByName(parts).select(F.col("row").alias("src"), F.col("head").alias("dst")))
+    groups = connected_components(links).withColumnRenamed("node", "row")
+    rows = sets.select("row", "doc_id", "n_shingles").join(groups, "row", "left")
+    smallest = rows.where(F.col("component").isNotNull()).groupBy("component").agg(F.min("doc_id").alias("smallest"))
+    return rows.join(smallest, "component", "left").select(
+        "doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
