@@ -27,7 +27,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 END, GONE = -1, -2
 #: Bytes of text, and distinct pieces, that are merged together: the index of
 #: their pairs takes several times their room.
-SLICE, PIECES, REMEMBERED = 6_000_000, 100_000, 300_000
+SLICE, PIECES, REMEMBERED = 3_000_000, 50_000, 200_000
 
 
 def byte_characters() -> list[str]:
