@@ -35,6 +35,8 @@ BITS = np.uint64(48)
 SLICE, NO_DOC = 4_000_000, (1 << 16) - 1
 #: A token in this many documents of one slice is common everywhere.
 COMMON = 16
+#: Bytes of text whose shingles one part of the hash range holds in a task.
+PART_BYTES = 32_000_000
 #: Tokens of a class, or of a chunk of it, that one task compares.
 CHUNK = 1_000_000
 
@@ -191,11 +193,13 @@ def _gathered(percent: int, schema: pa.Schema):
     return run
 
 
-def shared_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
+def shared_sets(docs: DataFrame, size: int, percent: int, part_bytes: int = PART_BYTES) -> DataFrame:
     """doc_id, n_shingles and a number (``row``) of every row of ``docs``; tokens and
     levels of those whose repeated shingles are enough for a link."""
     spark, kind = docs.sparkSession, docs.schema["doc_id"].dataType.simpleString()
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    # A part is held whole in a task, so their number follows from the input's size.
+    length = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-length // part_bytes), 1)
     name = docs.select("doc_id").limit(0).toArrow().schema.field("doc_id").type
     shared = [("block", pa.int64()), ("tokens", pa.binary()), ("docs", pa.binary()),
               ("names", pa.list_(name)), ("sizes", pa.list_(pa.int64()))]
