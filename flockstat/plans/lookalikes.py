@@ -48,7 +48,9 @@ def lookalike_handles(user_lines: DataFrame) -> DataFrame:
     """
     handle = F.translate(first_field(comma_fields(F.col("line"))), '"', "")
     handles = user_lines.select(handle.alias("handle")).where(~F.col("handle").isin("", "Handle")).distinct()
-    handles = handles.where(F.length("handle") >= ONE_EDIT)
+    # Handles are small and their forms many: a few tasks would make them all.
+    parts = int(user_lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    handles = handles.where(F.length("handle") >= ONE_EDIT).repartition(parts, "handle")
     length = F.length("handle")
     long_ = handles.where(length >= LONG)
     forms = handles.where(length < LONG + 2).select("handle", _forms(F.col("handle")).alias("keys"))
@@ -58,7 +60,8 @@ def lookalike_handles(user_lines: DataFrame) -> DataFrame:
     forms, parts, probes = (x.select("handle", F.explode("keys").alias("key")) for x in (forms, parts, probes))
 
     def pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-        return left.join(right.withColumnRenamed("handle", "other"), "key").where(F.col("handle") != F.col("other")).select(
+        # A short handle has hundreds of forms, which its size in the export doesn't tell.
+        return left.join(right.withColumnRenamed("handle", "other").hint("merge"), "key").where(F.col("handle") != F.col("other")).select(
             F.least("handle", "other").alias("handle_a"), F.greatest("handle", "other").alias("handle_b"))
 
     found = pairs(forms, forms).unionByName(pairs(parts, probes)).distinct()
