@@ -9,6 +9,8 @@ from pyspark.sql.window import Window
 
 #: Schema of an export line table.
 LINE_SCHEMA = "line_no bigint, file string, line string"
+#: Size of the files that a micro-batch takes at most, or one file if that is larger.
+BATCH_BYTES = 1 << 30
 
 
 def line_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
@@ -22,12 +24,14 @@ def line_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
 
 
 def table_stream(spark: SparkSession, root: str, name: str,
-                 files_per_batch: int | None = 1) -> DataFrame:
+                 bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
     """Stream the line table ``name`` under ``root``, which may be one Parquet
-    file or a folder of part files."""
-    reader = spark.readStream.schema(LINE_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    file or a folder of part files.
+
+    A batch takes files up to ``bytes_per_batch``.  Each batch updates state and
+    tables, so their number follows the size of the input, not how many part
+    files it was cut into."""
+    reader = spark.readStream.schema(LINE_SCHEMA).option("maxBytesPerTrigger", bytes_per_batch)
     # As a pattern, the path may name a file; a plain path has to be a folder.
     return reader.parquet(f"{root.rstrip('/')}/{name}.parque[t]")
 

@@ -3,9 +3,17 @@
 import contextlib
 import io
 
+import pytest
+
 from flockstat.plans.lookalikes import lookalike_handles
+from flockstat.session import scratch_path
+from flockstat.streaming import jobs
+from flockstat.streaming.source import read_batches, run_available, table_stream
 
 LINES = "line_no long, file string, line string"
+# Made-up lines, one for each part file.
+TWEETS = [f"ann,hi @bob,0,1,1970-01-0{k} 00:00:00,{k}" for k in range(1, 5)]
+POSTS = [f'<row Id="{k}" PostHistoryTypeId="1" CreationDate="1970-0{k}-01T00:00:00.000" UserId="1" Text="x" />' for k in range(1, 5)]
 
 
 def plan_of(df):
@@ -15,6 +23,19 @@ def plan_of(df):
     return out.getvalue()
 
 
+@pytest.mark.parametrize("name, lines, start, written", [
+    ("post_history_lines", POSTS, jobs.start_user_post_summary, ""),
+], ids=["summary"])
+def test_small_files_share_a_batch(spark, tmp_path, name, lines, start, written):
+    for k, line in enumerate(lines):
+        spark.createDataFrame([(k, "f", line)], LINES).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{name}.parquet")
+    for size, last in ((None, 0), (1, 3)):
+        stream = table_stream(spark, str(tmp_path), name, *([size] if size else []))
+        table = scratch_path(spark, "out")
+        run_available(start(stream, table, scratch_path(spark, "log")))
+        assert read_batches(spark, table + written).agg({"batch_id": "max"}).first()[0] == last
+
+
 def test_forms_of_handles_are_not_sent_to_all_tasks(spark):
     lines = spark.createDataFrame([(0, "f", "annabel,A"), (1, "f", "annabell,B")], LINES)
     found = lookalike_handles(lines)
