@@ -21,6 +21,8 @@ from flockstat.session import scratch_path
 from flockstat.streaming.source import read_batches, run_available, table_stream, write_batch
 
 DAY = 86_400
+#: Files that a day's answers are spread over.
+DAY_FILES = 4
 ANSWER_SCHEMA = ("line_no bigint, asker string, asked string, asked_at timestamp, answer_line_no bigint, "
                  "answered_at timestamp, reply_s bigint, day date")
 
@@ -73,7 +75,9 @@ def start_reply_times(lines: DataFrame, table: str, checkpoint: str):
         needed = changed | {day + dt.timedelta(1) for day in changed}
         if changed:
             answers = with_answers(asked.where(F.col("day").isin(sorted(needed))).drop("batch_id"))
-            (answers.where(F.col("day").isin(sorted(changed))).repartition("day", "asker")
+            # A few files for each day, however many tasks there are.
+            part = F.pmod(F.xxhash64("asker"), F.lit(DAY_FILES))
+            (answers.where(F.col("day").isin(sorted(changed))).repartition("day", part)
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{table}/answers"))
 
     return lines.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)

@@ -7,7 +7,7 @@ import pytest
 
 from flockstat.plans.lookalikes import lookalike_handles
 from flockstat.session import scratch_path
-from flockstat.streaming import jobs
+from flockstat.streaming import jobs, replies
 from flockstat.streaming.source import read_batches, run_available, table_stream
 
 LINES = "line_no long, file string, line string"
@@ -25,7 +25,8 @@ def plan_of(df):
 
 @pytest.mark.parametrize("name, lines, start, written", [
     ("post_history_lines", POSTS, jobs.start_user_post_summary, ""),
-], ids=["summary"])
+    ("tweet_lines", TWEETS, replies.start_reply_times, "/asked"),
+], ids=["summary", "replies"])
 def test_small_files_share_a_batch(spark, tmp_path, name, lines, start, written):
     for k, line in enumerate(lines):
         spark.createDataFrame([(k, "f", line)], LINES).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{name}.parquet")
