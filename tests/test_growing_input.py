@@ -26,8 +26,9 @@ def plan_of(df):
 @pytest.mark.parametrize("name, lines, start, written", [
     ("post_history_lines", POSTS, jobs.start_user_post_summary, ""),
     ("tweet_lines", TWEETS, jobs.start_tweet_counts_by_handle, ""),
+    ("post_history_lines", POSTS, jobs.start_post_type_counts, ""),
     ("tweet_lines", TWEETS, replies.start_reply_times, "/asked"),
-], ids=["summary", "handles", "replies"])
+], ids=["summary", "handles", "types", "replies"])
 def test_small_files_share_a_batch(spark, tmp_path, name, lines, start, written):
     for k, line in enumerate(lines):
         spark.createDataFrame([(k, "f", line)], LINES).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{name}.parquet")
