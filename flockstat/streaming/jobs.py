@@ -145,7 +145,7 @@ def start_windowed_post_counts(lines: DataFrame, table: str, checkpoint: str,
         settled = _latest_settled(blocks)
         if settled is None:
             return
-        write_batch(spark.range(1).select(F.lit(settled).alias("latest")), f"{table}/settled", batch_id)
+        write_batch(spark.range(1).select(F.lit(settled).cast("bigint").alias("latest")), f"{table}/settled", batch_id)
         before = read_batches(spark, f"{table}/settled").where(F.col("batch_id") < batch_id).agg(F.max("latest")).first()[0]
         # Hours that closed in this batch; only the blocks that hold their lines are read.
         closed = F.col("at") - F.pmod("at", F.lit(_HOUR_MICROS)) < settled - late - _HOUR_MICROS

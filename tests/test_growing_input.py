@@ -28,8 +28,9 @@ def plan_of(df):
     ("tweet_lines", TWEETS, jobs.start_tweet_counts_by_handle, ""),
     ("post_history_lines", POSTS, jobs.start_post_type_counts, ""),
     ("post_history_lines", POSTS, lambda s, t, c: jobs.start_post_ingest(s, t, t + "-bad", c), ""),
+    ("post_history_lines", POSTS, jobs.start_windowed_post_counts, "/lines"),
     ("tweet_lines", TWEETS, replies.start_reply_times, "/asked"),
-], ids=["summary", "handles", "types", "ingest", "replies"])
+], ids=["summary", "handles", "types", "ingest", "hours", "replies"])
 def test_small_files_share_a_batch(spark, tmp_path, name, lines, start, written):
     for k, line in enumerate(lines):
         spark.createDataFrame([(k, "f", line)], LINES).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{name}.parquet")
