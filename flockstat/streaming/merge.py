@@ -37,6 +37,12 @@ def _log(spark: SparkSession, table: str) -> DataFrame:
         return spark.createDataFrame([], "file string, merge_id int")
 
 
+def not_merged(first: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The rows of ``first`` whose handle is not in ``earlier``."""
+    # That table grows with every merge, so it is never sent to all tasks.
+    return first.join(earlier.select("handle").hint("merge"), "handle", "left_anti")
+
+
 def merge_file(spark: SparkSession, table: str, file_lines: DataFrame, merge_id: int) -> None:
     """Merge one export file's lines (``line_no``, ``file``, ``line``)."""
     u = file_lines.select("line_no", "line", "file",
@@ -45,7 +51,7 @@ def merge_file(spark: SparkSession, table: str, file_lines: DataFrame, merge_id:
     first = first_row_per_key(u, "handle", "line_no", "line", "file")
     try:
         earlier = spark.read.parquet(f"{table}/rows").where(F.col("merge_id") < merge_id)
-        fresh = first.join(earlier.select("handle"), "handle", "left_anti")
+        fresh = not_merged(first, earlier)
     except AnalysisException:
         fresh = first
     fresh.write.mode("overwrite").parquet(f"{table}/rows/merge_id={merge_id}")

@@ -7,7 +7,7 @@ import pytest
 
 from flockstat.plans.lookalikes import lookalike_handles
 from flockstat.session import scratch_path
-from flockstat.streaming import jobs, replies
+from flockstat.streaming import jobs, merge, replies
 from flockstat.streaming.source import read_batches, run_available, table_stream
 
 LINES = "line_no long, file string, line string"
@@ -46,3 +46,10 @@ def test_forms_of_handles_are_not_sent_to_all_tasks(spark):
     found = lookalike_handles(lines)
     assert "Broadcast" not in plan_of(found)
     assert [tuple(r) for r in found.collect()] == [("annabel", "annabell", 1)]
+
+
+def test_merged_profiles_are_not_sent_to_all_tasks(spark):
+    first = spark.createDataFrame([("ann", 5), ("bob", 6)], "handle string, line_no long")
+    fresh = merge.not_merged(first, spark.createDataFrame([("ann",)], "handle string"))
+    assert "Broadcast" not in plan_of(fresh)
+    assert [tuple(r) for r in fresh.collect()] == [("bob", 6)]
