@@ -6,6 +6,7 @@ import io
 import pytest
 
 from flockstat.plans.lookalikes import lookalike_handles
+from flockstat.plans.models import user_location_inference
 from flockstat.session import scratch_path
 from flockstat.streaming import jobs, merge, replies
 from flockstat.streaming.source import read_batches, run_available, table_stream
@@ -53,3 +54,13 @@ def test_merged_profiles_are_not_sent_to_all_tasks(spark):
     fresh = merge.not_merged(first, spark.createDataFrame([("ann",)], "handle string"))
     assert "Broadcast" not in plan_of(fresh)
     assert [tuple(r) for r in fresh.collect()] == [("bob", 6)]
+
+
+def test_words_are_gathered_once_for_the_model(spark, tmp_path):
+    tweets = [(k, "f", f"h{k},word {'a' if k % 2 else 'b'},0,1,2021-01-01 00:00:00,{k}") for k in range(40)]
+    users = [(k, "f", f'h{k},N,"Town, {"GA" if k % 2 else "TX"}",1,2020-01-01') for k in range(30)]
+    for name, rows in (("tweets", tweets), ("users", users)):
+        spark.createDataFrame(rows, LINES).write.parquet(f"{tmp_path}/{name}")
+    found = user_location_inference(*[spark.read.parquet(f"{tmp_path}/{n}") for n in ("tweets", "users")])
+    assert found.count() == 40
+    assert not any(str(tmp_path) in f for f in found.inputFiles())
