@@ -5,6 +5,7 @@ import io
 
 import pytest
 
+from flockstat.operators.joins import substring_join
 from flockstat.plans.lookalikes import lookalike_handles
 from flockstat.plans.models import user_location_inference
 from flockstat.session import scratch_path
@@ -64,3 +65,11 @@ def test_words_are_gathered_once_for_the_model(spark, tmp_path):
     found = user_location_inference(*[spark.read.parquet(f"{tmp_path}/{n}") for n in ("tweets", "users")])
     assert found.count() == 40
     assert not any(str(tmp_path) in f for f in found.inputFiles())
+
+
+def test_texts_are_cut_up_once(spark):
+    needles = spark.createDataFrame([("an",), ("annabel",), ("\U0001f642x",)], "name string")
+    texts = spark.createDataFrame([(1, "annabelle"), (2, "ban"), (3, "a\U0001f642x"), (4, "")], "id long, text string")
+    found = substring_join(needles, "name", texts, "id", "text")
+    assert "Generate" not in plan_of(found)
+    assert sorted(map(tuple, found.collect())) == [("an", 1), ("an", 2), ("annabel", 1), ("\U0001f642x", 3)]
