@@ -190,6 +190,13 @@ def test_byte_pairs_match_the_tokenizers_library(spark, definition):
     assert ours == [bytes(out[i].ids) for i in range(len(texts))]
 
 
+def test_a_worker_keeps_no_pieces_after_its_task(definition):
+    batch = pa.record_batch({"doc_id": [1, 2], "text": ["some words", "more words"]})
+    first, again = (list(byte_pairs.encoded(iter([batch]), definition))[0] for _ in range(2))
+    assert first.equals(again)
+    assert not byte_pairs._codec(definition)[1]._codes
+
+
 def test_token_store(spark, definition):
     ids = np.random.default_rng(0).integers(0, 70_000, 5000).astype(np.uint32)
     ids[::3] %= 200
