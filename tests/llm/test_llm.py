@@ -266,6 +266,18 @@ def test_near_duplicates(spark, chunk):
     assert sorted(map(tuple, out)) == [(i, len(s), label[i]) for i, s in enumerate(sets)]
 
 
+def test_shingles_travel_in_little_room(monkeypatch):
+    rng = np.random.default_rng(2)
+    tokens = np.unique(rng.integers(0, 1 << 48, 600_000, np.uint64))
+    packs = [shingle_join._pack(tokens[:100_000]), shingle_join._pack(tokens[100_000:]), b""]
+    assert (shingle_join._unpack(packs) == tokens).all()
+    assert len(pa.compress(packs[1], "lz4_raw", asbytes=True)) < 5.5 * (len(tokens) - 100_000)
+    # Texts hashed one by one have the shingles of texts hashed together.
+    texts = pa.record_batch({"text": ["a b c d e f", None, "", "b c d e f g", "a b"]})
+    monkeypatch.setattr(shingle_join, "HASHED", 1)
+    assert (shingle_join._slice_shingles(texts, 5) == shingle_join.shingles(texts["text"], 5)).all()
+
+
 def test_texts_that_share_an_id_keep_their_links(spark):
     texts = [" ".join(f"{name}{k}" for k in range(40)) for name in "abcd"]
     rows = [(5, texts[0]), (5, texts[1]), (7, texts[0] + " end"), (8, texts[1] + " end"), (6, texts[2]), (9, texts[3]), (9, ""), (9, texts[3]),
